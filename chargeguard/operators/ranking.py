@@ -121,3 +121,44 @@ def kth_smallest(df: DataFrame, col: str, k: int):
                 lo = hi = None
                 below = 0
                 eps = 1.0
+
+
+def with_running_sums(
+    df: DataFrame,
+    order_col: str,
+    cols: list[str],
+    by: list[str] | None = None,
+    descending: bool = False,
+    prefix: str = "cum_",
+    buckets: int = POSITION_BUCKETS,
+) -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``cols``: the sum of ``c`` over the
+    rows of the same ``by`` group at or before this row in ``order_col``
+    order.  ``order_col`` must be unique within a group (aggregate first).
+
+    Range buckets of ``order_col`` are totalled and accumulated in a small
+    table; the per-row window then runs within one bucket only."""
+    by = list(by or [])
+    bounds = quantile_boundaries(df.filter(F.col(order_col).isNotNull()), order_col, buckets)
+    withb = with_range_bucket(df, order_col, bounds, "_bucket")
+    if descending:
+        withb = withb.withColumn("_bucket", F.lit(len(bounds) + 1) - F.col("_bucket"))
+    totals = withb.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    w = Window.partitionBy(*by).orderBy("_bucket") if by else Window.orderBy("_bucket")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *by,
+        "_bucket",
+        *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols],
+    )
+    if offsets.count() <= OFFSET_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    joined = withb.join(offsets, [*by, "_bucket"], "inner")
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    wb = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_o_{c}") + F.sum(c).over(wb)).alias(f"{prefix}{c}") for c in cols],
+    )
