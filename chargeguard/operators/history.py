@@ -94,6 +94,21 @@ def _chunk_expr() -> Column:
     )
 
 
+def chunk_by_card(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS):
+    """Add ``_chunk`` (0 for ordinary cards, a txn_id-range index for cards
+    with more than ``chunk_rows`` rows) and ``_hot``.  Returns the rows and
+    the hot-card table (None when no card is hot).  ``rows`` has a non-null
+    card."""
+    cols = rows.columns
+    hot = _hot_cards(rows, chunk_rows)
+    if hot is None:
+        return rows.select(*cols, F.lit(0).cast("long").alias("_chunk"), F.lit(False).alias("_hot")), None
+    chunked = rows.join(hot, CARD, "left").select(
+        *cols, _chunk_expr().alias("_chunk"), F.col("_chunks").isNotNull().alias("_hot")
+    )
+    return chunked, hot
+
+
 def _combine(n_a: Column, mean_a: Column, m2_a: Column, n_b: Column, mean_b: Column, m2_b: Column):
     """Merge two sets of (count, mean, M2) moments (Chan et al., 1979)."""
     na, nb = F.coalesce(n_a, F.lit(0)), F.coalesce(n_b, F.lit(0))
@@ -209,17 +224,7 @@ def history_features(
     """
     rows = transactions.select(*TRANSACTION_COLUMNS)
     known = rows.filter(F.col(CARD).isNotNull())
-    hot = _hot_cards(known, chunk_rows)
-    if hot is None:
-        chunked = known.select(
-            *TRANSACTION_COLUMNS, F.lit(0).cast("long").alias("_chunk"), F.lit(False).alias("_hot")
-        )
-    else:
-        chunked = known.join(hot, CARD, "left").select(
-            *TRANSACTION_COLUMNS,
-            _chunk_expr().alias("_chunk"),
-            F.col("_chunks").isNotNull().alias("_hot"),
-        )
+    chunked, hot = chunk_by_card(known, chunk_rows)
 
     parts = chunked.repartition(CARD, "_chunk")
     w_dup = Window.partitionBy(CARD, "_chunk", ORDER).orderBy(ORDER)
