@@ -28,7 +28,10 @@ def with_range_bucket(df: DataFrame, col: str, boundaries: list, out: str) -> Da
     (sorted ascending), found by binary search in the JVM (MLlib's
     Bucketizer).  Values are compared as doubles, so the index is monotone
     non-decreasing in ``col`` for any numeric type."""
-    splits = [float("-inf")] + sorted(set(float(b) for b in boundaries)) + [float("inf")]
+    inner = sorted(set(float(b) for b in boundaries))
+    if not inner:
+        return df.withColumn(out, F.lit(0).cast("long"))
+    splits = [float("-inf")] + inner + [float("inf")]
     tmp = f"{out}_in"
     src = df.withColumn(tmp, F.col(col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(src)
@@ -38,7 +41,9 @@ def with_range_bucket(df: DataFrame, col: str, boundaries: list, out: str) -> Da
 def quantile_boundaries(df: DataFrame, col: str, buckets: int) -> list:
     """Approximate, distinct ``buckets - 1`` cut points of ``col``."""
     qs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(col, qs, APPROX_ACCURACY).alias("q")).first()
+    # Rank error is at most n / accuracy; keep it well below a bucket.
+    accuracy = max(APPROX_ACCURACY, 20 * buckets)
+    row = df.agg(F.percentile_approx(col, qs, accuracy).alias("q")).first()
     if row is None or row["q"] is None:
         return []
     return sorted(set(v for v in row["q"] if v is not None))
