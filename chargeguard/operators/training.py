@@ -183,31 +183,46 @@ def auc(scored: DataFrame) -> float | None:
     return None if r is None else r["roc_auc"]
 
 
-def cross_validate(
+def cross_validate_many(
     rows: DataFrame,
     inputs: list[str],
-    model_type: str,
+    configs: list[tuple[str, dict]],
     folds: int = 10,
     seed: int = 123,
-    parallelism: int = 4,
-    **overrides,
-) -> dict:
-    """Mean fold metrics; ``rows`` carries ``fold``.  Imputation, SMOTE and
-    scaling are fitted inside each fold on its training part only."""
+    parallelism: int = 8,
+) -> list[dict]:
+    """Mean fold metrics for each (model_type, params) in ``configs``.
+
+    ``rows`` carries ``fold``.  Imputation, SMOTE and scaling are fitted
+    inside each fold on its training part only.  All (config, fold) fits are
+    independent Spark jobs and run concurrently from one thread pool."""
+    spark = rows.sparkSession
 
-    def one(k: int) -> dict:
+    def one(task: tuple[int, int]) -> tuple[int, dict]:
+        c, k = task
+        model_type, params = configs[c]
         train = rows.filter(F.col("fold") != k)
         valid = rows.filter(F.col("fold") == k)
-        fitted = fit_model(train, inputs, model_type, seed, **overrides)
-        scored = materialize(score(fitted.model, valid, [KEY, LABEL]), run_dir(rows.sparkSession, "cv-scores"))
+        fitted = fit_model(train, inputs, model_type, seed, **params)
+        scored = materialize(score(fitted.model, valid, [KEY, LABEL]), run_dir(spark, "cv-scores"))
         m = hard_metrics(scored)
         m["auc"] = auc(scored)
-        return m
+        return c, m
 
+    tasks = [(c, k) for c in range(len(configs)) for k in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, range(folds)))
+        results = list(pool.map(one, tasks))
     keys = ["accuracy", "auc", "recall", "precision", "f1"]
-    return {k: sum((r[k] or 0.0) for r in results) / len(results) for k in keys}
+    out = []
+    for c in range(len(configs)):
+        mine = [m for i, m in results if i == c]
+        out.append({k: sum((m[k] or 0.0) for m in mine) / len(mine) for k in keys})
+    return out
+
+
+def cross_validate(rows: DataFrame, inputs: list[str], model_type: str, folds: int = 10, seed: int = 123,
+                   **params) -> dict:
+    return cross_validate_many(rows, inputs, [(model_type, params)], folds, seed)[0]
 
 
 SEARCH_SPACE = {

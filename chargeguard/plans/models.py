@@ -97,10 +97,11 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare(data: ModelData, folds: int = 10) -> list[tuple]:
-    rows = []
-    for model_type in TR.MODEL_TYPES:
-        m = TR.cross_validate(data.fit_rows(), MODEL_INPUTS, model_type, folds=folds)
-        rows.append((model_type, m["accuracy"], m["auc"], m["recall"], m["precision"], m["f1"]))
+    configs = [(t, {}) for t in TR.MODEL_TYPES]
+    metrics = TR.cross_validate_many(data.fit_rows(), MODEL_INPUTS, configs, folds=folds)
+    rows = [
+        (t, m["accuracy"], m["auc"], m["recall"], m["precision"], m["f1"]) for (t, _), m in zip(configs, metrics)
+    ]
     best = max(rows, key=lambda r: r[1])[0]
     return [r + (r[0] == best,) for r in rows]
 
@@ -116,10 +117,9 @@ def cross_validated_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tune(data: ModelData, model_type: str, folds: int = 10, candidates: int = 10) -> list[tuple]:
-    results = [(0, "{}", TR.cross_validate(data.fit_rows(), MODEL_INPUTS, model_type, folds=folds)["precision"])]
-    for i, params in enumerate(TR.sample_candidates(model_type, candidates), start=1):
-        m = TR.cross_validate(data.fit_rows(), MODEL_INPUTS, model_type, folds=folds, **params)
-        results.append((i, json.dumps(params, sort_keys=True), m["precision"]))
+    grid = [{}] + TR.sample_candidates(model_type, candidates)
+    metrics = TR.cross_validate_many(data.fit_rows(), MODEL_INPUTS, [(model_type, p) for p in grid], folds=folds)
+    results = [(i, json.dumps(p, sort_keys=True), m["precision"]) for i, (p, m) in enumerate(zip(grid, metrics))]
     # The original (candidate 0) wins ties.
     best = max(results, key=lambda r: (r[2], -r[0]))[0]
     return [(model_type,) + r + (r[0] == best,) for r in results]
