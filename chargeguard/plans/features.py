@@ -174,8 +174,14 @@ def _valid(lat: str, lon: str) -> str:
     return f"(abs({lat}) <= 90 AND abs({lon}) <= 180)"
 
 
-CARD_HISTORY_FEATURES_SQL = f"""
-WITH tx AS ({DISTINCT_TRANSACTIONS_SQL}),
+def history_sql(tx_sql: str = DISTINCT_TRANSACTIONS_SQL, running_count: bool = False, baseline: bool = False) -> str:
+    """History features over the distinct transactions ``tx_sql``; the card
+    count is the total or the running count; ``baseline`` adds the mean and
+    deviation of the earlier amounts used by the abnormal-amount flag."""
+    count = "rn_c" if running_count else "total_c"
+    extra = ", mean_prev AS baseline_mean, std_prev AS baseline_std" if baseline else ""
+    return f"""
+WITH tx AS ({tx_sql}),
 w AS (
   SELECT *,
     CASE WHEN credit_card_number IS NOT NULL THEN row_number() OVER wc END AS rn_c,
@@ -218,18 +224,21 @@ SELECT w.txn_id, credit_card_number, merchant, "timestamp", Amount, latitude, lo
     AND n_prev >= 2 AND Amount > mean_prev + 2 * std_prev THEN 1 ELSE 0 END AS is_anormal_amount,
   CASE WHEN credit_card_number IS NOT NULL AND merchant IS NOT NULL THEN rn_m END
     AS times_using_same_merchant,
-  CASE WHEN credit_card_number IS NOT NULL THEN total_c END AS num_transactions_by_cc,
+  CASE WHEN credit_card_number IS NOT NULL THEN {count} END AS num_transactions_by_cc,
   CASE WHEN credit_card_number IS NULL OR rn_c = 1 OR plat_c IS NULL OR plon_c IS NULL THEN 0.0
        ELSE dist_c.km END AS distance_between_transactions,
   CASE WHEN credit_card_number IS NULL OR merchant IS NULL OR rn_m = 1
          OR plat_m IS NULL OR plon_m IS NULL THEN 0.0
-       ELSE dist_m.km END AS distance_between_transactions_by_merchant
+       ELSE dist_m.km END AS distance_between_transactions_by_merchant{extra}
 FROM w
 LEFT JOIN (SELECT txn_id, km FROM dist_c) dist_c USING (txn_id)
 LEFT JOIN (SELECT txn_id, km FROM dist_m) dist_m USING (txn_id)
 """
 
 
+CARD_HISTORY_FEATURES_SQL = history_sql()
+
+
 def _feature_sql(column: str) -> str:
     return f"SELECT txn_id, {column} FROM ({CARD_HISTORY_FEATURES_SQL})"
 

@@ -52,6 +52,7 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key, rtol=
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
     key = list(key)
+    actual, expected = _plain_times(actual), _plain_times(expected)
     a = actual.sort_values(key, na_position="first").reset_index(drop=True)
     e = expected.sort_values(key, na_position="first").reset_index(drop=True)
     for c in a.columns:
@@ -72,5 +73,17 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key, rtol=
             assert not diff, f"column {c}: {len(diff)} rows differ, e.g. {[(x[i], y[i]) for i in diff[:5]]}"
 
 
+def _plain_times(df: pd.DataFrame) -> pd.DataFrame:
+    """Timestamps as UTC microseconds since the epoch, whatever their unit."""
+    out = df.copy()
+    for c in out.columns:
+        if pd.api.types.is_datetime64_any_dtype(out[c]):
+            s = out[c]
+            if getattr(s.dt, "tz", None) is not None:
+                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+            out[c] = s.astype("datetime64[us]").astype("int64")
+    return out
+
+
 def to_pandas(df) -> pd.DataFrame:
     return df.toPandas()
