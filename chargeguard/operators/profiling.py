@@ -234,78 +234,77 @@ def column_profile(df: DataFrame, approx: bool = False) -> DataFrame:
     """One row per column of ``df`` (see PROFILE_COLUMNS).  Skewness and
     kurtosis are the bias-corrected sample statistics G1 and G2 (0 for a
     constant column); quartiles are linear-interpolated (approximate ranks
-    with ``approx``), and so is ``distinct`` (HyperLogLog++, 2% error)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    specs = []
-    for i, c in enumerate(df.columns):
-        num = is_numeric(df, c)
-        val = _valid(c) if num else F.col(c)
-        p = f"_{i}_"
-        aggs += [
-            F.count(val).alias(p + "present"),
-            (F.approx_count_distinct(val, 0.02) if approx else F.count_distinct(val)).alias(p + "distinct"),
-        ]
-        if num:
-            aggs += [
-                F.count(F.when(val == 0, 1)).alias(p + "zeros"),
-                F.min(val).alias(p + "min"),
-                F.max(val).alias(p + "max"),
-                F.avg(val).alias(p + "mean"),
-                F.stddev_samp(val).alias(p + "std"),
-                F.skewness(val).alias(p + "g1"),
-                F.kurtosis(val).alias(p + "g2"),
-                _quantiles(val, [0.25, 0.5, 0.75], approx).alias(p + "q"),
-            ]
-        specs.append((c, p, num))
-    wide = df.agg(*aggs)
-    dup = (
-        df.groupBy(*df.columns)
+    with ``approx``), and so is ``distinct`` (HyperLogLog++, 2% error).
+
+    Four single-row aggregations: moments (one code-generated hash
+    aggregate), distinct counts, quartiles and duplicate rows.  Keeping them
+    apart stops the distinct-count rewrite from expanding every other
+    aggregate; only their one-row results are combined."""
+    spark = df.sparkSession
+    cols = df.columns
+    numeric = [c for c in cols if is_numeric(df, c)]
+    val = {c: (_valid(c) if c in numeric else F.col(c)) for c in cols}
+    moments = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(val[c]).alias(f"present_{i}") for i, c in enumerate(cols)],
+        *[F.count(F.when(val[c] == 0, 1)).alias(f"zeros_{i}") for i, c in enumerate(cols) if c in numeric],
+        *[F.min(val[c]).alias(f"min_{i}") for i, c in enumerate(cols) if c in numeric],
+        *[F.max(val[c]).alias(f"max_{i}") for i, c in enumerate(cols) if c in numeric],
+        *[F.avg(val[c]).alias(f"mean_{i}") for i, c in enumerate(cols) if c in numeric],
+        *[F.stddev_samp(val[c]).alias(f"std_{i}") for i, c in enumerate(cols) if c in numeric],
+        *[F.skewness(val[c]).alias(f"g1_{i}") for i, c in enumerate(cols) if c in numeric],
+        *[F.kurtosis(val[c]).alias(f"g2_{i}") for i, c in enumerate(cols) if c in numeric],
+    ).first()
+    distinct_fn = (lambda v: F.approx_count_distinct(v, 0.02)) if approx else F.count_distinct
+    distincts = df.agg(*[distinct_fn(val[c]).alias(f"d_{i}") for i, c in enumerate(cols)]).first()
+    quarts = (
+        df.agg(*[_quantiles(val[c], [0.25, 0.5, 0.75], approx).alias(f"q_{i}") for i, c in enumerate(cols) if c in numeric]).first()
+        if numeric
+        else None
+    )
+    dups = (
+        df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_c"))
-        .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("_dups"))
+        .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("d"))
+        .first()["d"]
     )
-    wide = wide.select("*", F.lit(dup.first()["_dups"]).alias("_dups"))
-
-    def num_or_null(p: str, name: str, num: bool, cast: str = "double") -> Column:
-        return F.col(p + name).cast(cast) if num else F.lit(None).cast(cast)
-
-    entries = []
-    for c, p, num in specs:
-        n = F.col(p + "present").cast("double")
-        std = F.col(p + "std") if num else None
-        if num:
-            g1 = F.col(p + "g1")
-            g2 = F.col(p + "g2")
-            skew = F.when(n < 3, F.lit(None)).when(std == 0, F.lit(0.0)).otherwise(
-                g1 * F.sqrt(n * (n - 1)) / (n - 2)
-            )
-            kurt = F.when(n < 4, F.lit(None)).when(std == 0, F.lit(0.0)).otherwise(
-                ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
-            )
-            qs = [F.col(p + "q")[i].cast("double") for i in range(3)]
+    rows_total = moments["_rows"]
+    out = []
+    for i, c in enumerate(cols):
+        n = moments[f"present_{i}"]
+        row = [c, n, rows_total - n, distincts[f"d_{i}"]]
+        if c in numeric:
+            std, g1, g2 = moments[f"std_{i}"], moments[f"g1_{i}"], moments[f"g2_{i}"]
+            skew = kurt = None
+            if n >= 3 and std is not None:
+                skew = 0.0 if std == 0 else (None if g1 is None else g1 * math.sqrt(n * (n - 1)) / (n - 2))
+            if n >= 4 and std is not None:
+                kurt = 0.0 if std == 0 else (None if g2 is None else ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
+            q = quarts[f"q_{i}"] or [None, None, None]
+            row += [
+                moments[f"zeros_{i}"],
+                _float(moments[f"min_{i}"]),
+                _float(moments[f"max_{i}"]),
+                moments[f"mean_{i}"],
+                std,
+                *[_float(x) for x in q],
+                skew,
+                kurt,
+            ]
         else:
-            skew = kurt = F.lit(None).cast("double")
-            qs = [F.lit(None).cast("double")] * 3
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(p + "present").cast("long").alias("present"),
-                (F.col("_rows") - F.col(p + "present")).cast("long").alias("missing"),
-                F.col(p + "distinct").cast("long").alias("distinct"),
-                num_or_null(p, "zeros", num, "long").alias("zeros"),
-                num_or_null(p, "min", num).alias("min"),
-                num_or_null(p, "max", num).alias("max"),
-                num_or_null(p, "mean", num).alias("mean"),
-                num_or_null(p, "std", num).alias("std"),
-                qs[0].alias("q25"),
-                qs[1].alias("q50"),
-                qs[2].alias("q75"),
-                skew.cast("double").alias("skewness"),
-                kurt.cast("double").alias("kurtosis"),
-                F.col("_rows").cast("long").alias("table_rows"),
-                F.col("_dups").cast("long").alias("duplicate_rows"),
-            )
-        )
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            row += [None] * 10
+        row += [rows_total, dups]
+        out.append(tuple(row))
+    schema = (
+        "column string, present long, missing long, distinct long, zeros long, min double, max double, "
+        "mean double, std double, q25 double, q50 double, q75 double, skewness double, kurtosis double, "
+        "table_rows long, duplicate_rows long"
+    )
+    return spark.createDataFrame(out, schema)
+
+
+def _float(x):
+    return None if x is None else float(x)
 
 
 # ---------------------------------------------------------------------------
