@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeguard.functions.geodesic import geodesic_km
+from chargeguard.session import materialize, run_dir
 from chargeguard.sources.transactions import TRANSACTION_COLUMNS
 
 CARD = "credit_card_number"
@@ -63,8 +64,10 @@ HOT_BROADCAST_ROWS = 200_000
 def _hot_cards(rows: DataFrame, chunk_rows: int) -> DataFrame | None:
     """Cards with more than ``chunk_rows`` stored rows and their chunk count.
 
-    Returns None when no card is hot.  The count of the result is checked
-    before it is broadcast."""
+    Returns None when no card is hot.  The table has fewer than
+    rows / chunk_rows entries; it is computed once and, when at most
+    HOT_BROADCAST_ROWS long, rebuilt from its collected rows for broadcast,
+    so later branches of the plan do not recompute it."""
     stats = (
         rows.groupBy(CARD)
         .agg(
@@ -80,10 +83,12 @@ def _hot_cards(rows: DataFrame, chunk_rows: int) -> DataFrame | None:
             F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("long").alias("_chunks"),
         )
     )
-    n_hot = stats.count()
-    if n_hot == 0:
+    found = stats.limit(HOT_BROADCAST_ROWS + 1).collect()
+    if not found:
         return None
-    return F.broadcast(stats) if n_hot <= HOT_BROADCAST_ROWS else stats
+    if len(found) <= HOT_BROADCAST_ROWS:
+        return F.broadcast(rows.sparkSession.createDataFrame(found, stats.schema))
+    return materialize(stats, run_dir(rows.sparkSession, "hot-cards"))
 
 
 def _chunk_expr() -> Column:
@@ -139,9 +144,7 @@ def _carry(dedup_hot: DataFrame) -> DataFrame:
     row before the chunk, its row count and amount moments before the chunk.
     """
     last = F.max_by(F.struct("timestamp", "latitude", "longitude"), F.col(ORDER))
-    card_chunks = dedup_hot.groupBy(CARD, "_chunk").agg(
-        last.alias("_last"), F.count(F.lit(1)).alias("_rows")
-    )
+    card_chunks = dedup_hot.groupBy(CARD, "_chunk").agg(last.alias("_last"), F.count(F.lit(1)).alias("_rows"))
     wc = Window.partitionBy(CARD).orderBy("_chunk")
     card_carry = card_chunks.select(
         CARD,
@@ -226,16 +229,19 @@ def history_features(
     known = rows.filter(F.col(CARD).isNotNull())
     chunked, hot = chunk_by_card(known, chunk_rows)
 
-    parts = chunked.repartition(CARD, "_chunk")
-    w_dup = Window.partitionBy(CARD, "_chunk", ORDER).orderBy(ORDER)
+    # With no hot card the chunk is the constant 0; leaving it out of the keys
+    # keeps one hash partitioning (by card) valid for every window below.
+    keys = [CARD] if hot is None else [CARD, "_chunk"]
+    parts = chunked.repartition(*keys)
+    w_dup = Window.partitionBy(*keys, ORDER).orderBy(ORDER)
     dedup = (
         parts.withColumn("_dup", F.row_number().over(w_dup))
         .filter(F.col("_dup") == 1)
         .drop("_dup")
     )
 
-    wc = Window.partitionBy(CARD, "_chunk").orderBy(ORDER)
-    wm = Window.partitionBy(CARD, "_chunk", MERCHANT).orderBy(ORDER)
+    wc = Window.partitionBy(*keys).orderBy(ORDER)
+    wm = Window.partitionBy(*keys, MERCHANT).orderBy(ORDER)
     cum = wm.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = wm.rowsBetween(Window.unboundedPreceding, -1)
     amount = F.col("Amount")
@@ -247,7 +253,7 @@ def history_features(
         F.lag("timestamp").over(wc).alias("_pts_c"),
         F.lag("latitude").over(wc).alias("_plat_c"),
         F.lag("longitude").over(wc).alias("_plon_c"),
-        F.count(F.lit(1)).over(Window.partitionBy(CARD, "_chunk")).alias("_rows_c"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_rows_c"),
     )
     local = by_card.select(
         "*",
@@ -268,6 +274,8 @@ def history_features(
     if hot is None:
         feats = _finish(local, None, k, running_count)
     else:
+        # Only hot cards' rows feed the carry; the filter reaches the scan side,
+        # so this branch reads the pruned columns and shuffles hot rows only.
         carry = _carry(dedup.filter(F.col("_hot")))
         feats = _finish(local.join(carry, [CARD, "_chunk"], "left"), True, k, running_count)
 

@@ -51,10 +51,13 @@ def late_flags(raw: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFram
     smaller txn_id."""
     known = raw.filter(F.col(CARD).isNotNull()).select(CARD, ORDER, "timestamp")
     chunked, hot = chunk_by_card(known, chunk_rows)
-    per_txn = chunked.repartition(CARD, "_chunk").groupBy(CARD, "_chunk", ORDER).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("timestamp").alias("timestamp"), F.first("_hot").alias("_hot")
+    keys = [CARD] if hot is None else [CARD, "_chunk"]
+    per_txn = chunked.repartition(*keys).groupBy(*keys, ORDER).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("timestamp").alias("timestamp"),
+        F.first("_hot").alias("_hot"),
     )
-    w = Window.partitionBy(CARD, "_chunk").orderBy(ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*keys).orderBy(ORDER).rowsBetween(Window.unboundedPreceding, -1)
     local = per_txn.withColumn("_before", F.max("timestamp").over(w))
     if hot is not None:
         chunk_max = per_txn.filter(F.col("_hot")).groupBy(CARD, "_chunk").agg(F.max("timestamp").alias("_cm"))
