@@ -17,6 +17,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from chargeguard.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # WGS-84 ellipsoid: semi-major axis in metres and flattening.
 WGS84_A = 6378137.0
