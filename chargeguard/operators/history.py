@@ -279,26 +279,25 @@ def history_features(
         carry = _carry(dedup.filter(F.col("_hot")))
         feats = _finish(local.join(carry, [CARD, "_chunk"], "left"), True, k, running_count)
 
+    # Rows without a card have no history: NULL features, 0 flag and distances.
     unknown = (
         rows.filter(F.col(CARD).isNull())
         .dropDuplicates([ORDER])
-        .select(
-            *TRANSACTION_COLUMNS,
-            *[
-                (
-                    F.lit(0).cast("int")
-                    if name == "is_anormal_amount"
-                    else F.lit(0.0)
-                    if name.startswith("distance")
-                    else F.lit(None).cast("long" if name in ("times_using_same_merchant", "num_transactions_by_cc") else "double")
-                ).alias(name)
-                for name in FEATURE_COLUMNS
-            ],
-        )
+        .select(*TRANSACTION_COLUMNS, *[_no_history(name).alias(name) for name in FEATURE_COLUMNS])
     )
     return feats.unionByName(unknown)
 
 
+def _no_history(name: str) -> Column:
+    if name == "is_anormal_amount":
+        return F.lit(0).cast("int")
+    if name.startswith("distance"):
+        return F.lit(0.0)
+    if name in ("times_using_same_merchant", "num_transactions_by_cc"):
+        return F.lit(None).cast("long")
+    return F.lit(None).cast("double")
+
+
 def _finish(df: DataFrame, with_carry: bool | None, k: float, running_count: bool) -> DataFrame:
     """Combine in-chunk window values with the carried state."""
     has_m = F.col(MERCHANT).isNotNull()

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeguard.operators.history import FEATURE_COLUMNS, history_features
+from chargeguard.operators.history import history_features
 from chargeguard.session import table_path
-from chargeguard.sources.transactions import TRANSACTION_COLUMNS, load_transactions
+from chargeguard.sources.transactions import load_transactions
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,5 +274,3 @@ SELECT txn_id, credit_card_number, merchant, "timestamp",
   latitude, longitude, Class
 FROM card_transactions
 """
-
-__all__ = ["FEATURE_COLUMNS", "TRANSACTION_COLUMNS"]

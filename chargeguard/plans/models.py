@@ -22,7 +22,7 @@ from chargeguard.operators import training as TR
 from chargeguard.operators.smote import smote
 from chargeguard.operators.splits import stratified_holdout_folds as assign_folds
 from chargeguard.plans.build import MODEL_INPUTS, _split_transactions, build_features
-from chargeguard.session import materialize, run_dir
+from chargeguard.session import materialize
 
 CHOSEN_MODEL = "lr"
 
