@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
-# Buckets used for global positions; the offset table has at most
-# groups * POSITION_BUCKETS rows and is broadcast only below OFFSET_BROADCAST_ROWS.
+# Buckets used for global positions: at least POSITION_BUCKETS, and enough
+# that a bucket holds about BUCKET_ROWS rows.  The offset table has one row
+# per (group, bucket) and is broadcast only below OFFSET_BROADCAST_ROWS.
 POSITION_BUCKETS = 1024
+BUCKET_ROWS = 2_000_000
 OFFSET_BROADCAST_ROWS = 1_000_000
 # Order statistics are finished exactly once the candidate range holds at
 # most this many rows.
@@ -38,6 +40,11 @@ def with_range_bucket(df: DataFrame, col: str, boundaries: list, out: str) -> Da
     return bucketed.withColumn(out, F.col(out).cast("long")).drop(tmp)
 
 
+def bucket_count(df: DataFrame, minimum: int = POSITION_BUCKETS) -> int:
+    """Buckets for ``df`` so that each holds about BUCKET_ROWS rows."""
+    return max(minimum, -(-df.count() // BUCKET_ROWS))
+
+
 def quantile_boundaries(df: DataFrame, col: str, buckets: int) -> list:
     """Approximate, distinct ``buckets - 1`` cut points of ``col``."""
     qs = [i / buckets for i in range(1, buckets)]
@@ -56,7 +63,7 @@ def with_positions(
     by: list[str] | None = None,
     bucket: Column | None = None,
     descending: bool = False,
-    buckets: int = POSITION_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its ``by`` group
     in ``order_cols`` order (ties broken by the later order columns; give a
@@ -68,7 +75,8 @@ def with_positions(
     by = list(by or [])
     first = order_cols[0]
     if bucket is None:
-        bounds = quantile_boundaries(df.filter(F.col(first).isNotNull()), first, buckets)
+        present = df.filter(F.col(first).isNotNull())
+        bounds = quantile_boundaries(present, first, buckets or bucket_count(present))
         withb = with_range_bucket(df, first, bounds, "_bucket")
         if descending:
             withb = withb.withColumn("_bucket", F.lit(len(bounds) + 1) - F.col("_bucket"))
@@ -135,7 +143,7 @@ def with_running_sums(
     by: list[str] | None = None,
     descending: bool = False,
     prefix: str = "cum_",
-    buckets: int = POSITION_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``cols``: the sum of ``c`` over the
     rows of the same ``by`` group at or before this row in ``order_col``
@@ -144,7 +152,8 @@ def with_running_sums(
     Range buckets of ``order_col`` are totalled and accumulated in a small
     table; the per-row window then runs within one bucket only."""
     by = list(by or [])
-    bounds = quantile_boundaries(df.filter(F.col(order_col).isNotNull()), order_col, buckets)
+    present = df.filter(F.col(order_col).isNotNull())
+    bounds = quantile_boundaries(present, order_col, buckets or bucket_count(present))
     withb = with_range_bucket(df, order_col, bounds, "_bucket")
     if descending:
         withb = withb.withColumn("_bucket", F.lit(len(bounds) + 1) - F.col("_bucket"))

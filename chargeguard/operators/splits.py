@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeguard.operators.ranking import kth_smallest, with_positions
+from chargeguard.operators.ranking import BUCKET_ROWS, kth_smallest, with_positions
 
 
 def split_boundary(keys: DataFrame, key: str = "txn_id", test_size: float = 0.2):
@@ -59,17 +59,19 @@ def stratified_holdout_folds(
     count is within 1 of ``holdout * n_c``.  Fit rows of a class take folds
     round-robin in hash order, so fold sizes differ by at most 1.  ``df`` has
     one row per key and a non-null label."""
+    class_counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
+    n = sum(class_counts.values())
+    # The top bits of a uniform hash give equal-width, equally full buckets;
+    # enough of them that a bucket holds about BUCKET_ROWS rows.
+    bits = max(HASH_BUCKET_BITS, math.ceil(math.log2(max(n, 1) / BUCKET_ROWS)) if n > BUCKET_ROWS else 0)
     h = F.xxhash64(F.lit(seed), F.col(key))
     ranked = with_positions(
         df.withColumn("_h", h),
         ["_h", key],
         "_pos",
         by=[label],
-        # The top bits of a uniform hash give equal-width, equally full buckets.
-        bucket=F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS),
+        bucket=F.shiftright(F.col("_h"), 64 - bits),
     )
-    class_counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    n = sum(class_counts.values())
     total = math.ceil(holdout * n)
     base = {c: math.floor(holdout * m) for c, m in class_counts.items()}
     rest = total - sum(base.values())
