@@ -41,8 +41,12 @@ def with_range_bucket(df: DataFrame, col: str, boundaries: list, out: str) -> Da
 
 
 def bucket_count(df: DataFrame, minimum: int = POSITION_BUCKETS) -> int:
-    """Buckets for ``df`` so that each holds about BUCKET_ROWS rows."""
-    return max(minimum, -(-df.count() // BUCKET_ROWS))
+    """Buckets for ``df`` so that each holds about BUCKET_ROWS rows; 1 when
+    all rows fit in one bucket (no quantile pass is needed then)."""
+    n = df.count()
+    if n <= BUCKET_ROWS:
+        return 1
+    return max(minimum, -(-n // BUCKET_ROWS))
 
 
 def quantile_boundaries(df: DataFrame, col: str, buckets: int) -> list:
@@ -76,7 +80,8 @@ def with_positions(
     first = order_cols[0]
     if bucket is None:
         present = df.filter(F.col(first).isNotNull())
-        bounds = quantile_boundaries(present, first, buckets or bucket_count(present))
+        n_buckets = buckets or bucket_count(present)
+        bounds = quantile_boundaries(present, first, n_buckets) if n_buckets > 1 else []
         withb = with_range_bucket(df, first, bounds, "_bucket")
         if descending:
             withb = withb.withColumn("_bucket", F.lit(len(bounds) + 1) - F.col("_bucket"))
@@ -153,7 +158,8 @@ def with_running_sums(
     table; the per-row window then runs within one bucket only."""
     by = list(by or [])
     present = df.filter(F.col(order_col).isNotNull())
-    bounds = quantile_boundaries(present, order_col, buckets or bucket_count(present))
+    n_buckets = buckets or bucket_count(present)
+    bounds = quantile_boundaries(present, order_col, n_buckets) if n_buckets > 1 else []
     withb = with_range_bucket(df, order_col, bounds, "_bucket")
     if descending:
         withb = withb.withColumn("_bucket", F.lit(len(bounds) + 1) - F.col("_bucket"))
