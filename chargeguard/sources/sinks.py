@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeguard.operators.ranking import with_positions
+from chargeguard.sources.transactions import csv_reader
 
 
 def check_csv_path(path: str) -> None:
@@ -41,18 +42,7 @@ def read_csv_with_index(spark: SparkSession, path: str, schema: T.StructType) ->
     """Read back a table written by :func:`write_csv_with_index`."""
     check_csv_path(path)
     full = T.StructType([T.StructField("row_index", T.LongType())] + list(schema.fields))
-    return (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("multiLine", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .schema(full)
-        .csv(path)
-    )
+    return csv_reader(spark).option("header", "true").schema(full).csv(path)
 
 
 def write_json_object(entries: DataFrame, key: str, value: str, path: str) -> None:

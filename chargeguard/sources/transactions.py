@@ -73,19 +73,33 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         df = spark.read.parquet(path)
         check_schema(df, schema)
         return df.select(*[F.col(f.name) for f in schema.fields])
-    header = spark.read.option("header", "false").csv(path).limit(1).collect()
+    header = csv_reader(spark).option("header", "false").csv(path).limit(1).collect()
     names = list(header[0]) if header else []
     fields = [
         T.StructField(name if name else "_row_index", T.StringType())
         for name in names
     ]
-    raw = spark.read.option("header", "true").schema(T.StructType(fields)).csv(path)
+    raw = csv_reader(spark).option("header", "true").schema(T.StructType(fields)).csv(path)
     missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise SchemaMismatch(f"missing columns {missing}")
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def csv_reader(spark: SparkSession):
+    """CSV options shared by every reader: fields quoted with ``"`` and inner
+    quotes doubled, an empty field NULL, surrounding spaces kept."""
+    return (
+        spark.read.option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
+
+
 def load_transactions(spark: SparkSession, path: str) -> DataFrame:
     """All stored rows of a transaction table, replays included, NaN amounts NULL."""
     df = read_table(spark, path, TRANSACTION_SCHEMA)
