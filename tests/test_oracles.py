@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from chargeguard.plans import build, features, ingest, profiles, quality, requests, scores
+from chargeguard.plans import build, features, ingest, profiles, quality, requests, scores, streams
 from conftest import assert_frames_match, data_dir, duck
 
 CASES = [
@@ -52,6 +52,13 @@ CASES = [
     (quality, "replay_report", ["txn_id"]),
     (quality, "transaction_validation", ["check"]),
     (ingest, "csv_landing_ingest", ["txn_id"]),
+    (streams, "stream_replay_dedup", ["txn_id"]),
+    (streams, "stream_scoring_service", ["request_id"]),
+    (streams, "stream_card_history_features", ["txn_id"]),
+    (streams, "stream_abnormal_amount_alerts", ["txn_id"]),
+    (streams, "stream_cut_table", ["model_name", "cut"]),
+    (streams, "card_state_upsert", ["credit_card_number", "merchant"]),
+    (streams, "incremental_feature_append", ["txn_id"]),
 ]
 
 
