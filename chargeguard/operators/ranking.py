@@ -21,7 +21,7 @@ BUCKET_ROWS = 2_000_000
 OFFSET_BROADCAST_ROWS = 1_000_000
 # Order statistics are finished exactly once the candidate range holds at
 # most this many rows.
-EXACT_ROWS = 100_000
+EXACT_ROWS = 1_000_000
 APPROX_ACCURACY = 10_000
 
 

@@ -39,30 +39,37 @@ def _one(spark: SparkSession, data_dir: str, column: str, **kw) -> DataFrame:
 
 
 def card_time_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds since the card's previous transaction in feed (txn_id) order."""
     return _one(spark, data_dir, "time_between_transactions")
 
 
 def card_merchant_time_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds since the card's previous transaction at the same merchant."""
     return _one(spark, data_dir, "time_between_transactions_by_merchant")
 
 
 def merchant_running_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding mean of the card's amounts at the merchant, current one included."""
     return _one(spark, data_dir, "running_mean_Amount_by_merchant")
 
 
 def merchant_running_std_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding sample deviation of the card's amounts at the merchant."""
     return _one(spark, data_dir, "running_std_Amount_by_merchant")
 
 
 def abnormal_amount_flag(spark: SparkSession, data_dir: str, k: float = 2.0) -> DataFrame:
+    """1 when the amount exceeds mean + k deviations of the pair's earlier amounts."""
     return _one(spark, data_dir, "is_anormal_amount", k=k)
 
 
 def merchant_visit_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-based visit number of the card at the merchant."""
     return _one(spark, data_dir, "times_using_same_merchant")
 
 
 def card_transaction_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card's total number of transactions on each of its rows."""
     return _one(spark, data_dir, "num_transactions_by_cc")
 
 
@@ -72,10 +79,12 @@ def card_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_travel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """km from the place of the card's previous transaction."""
     return _one(spark, data_dir, "distance_between_transactions")
 
 
 def card_merchant_travel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """km from the place of the card's previous transaction at the merchant."""
     return _one(spark, data_dir, "distance_between_transactions_by_merchant")
 
 
