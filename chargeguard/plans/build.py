@@ -182,7 +182,7 @@ def model_input_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect).
 
 ORDERED_TRAIN_TEST_SPLIT_SQL = """
 WITH k AS (SELECT DISTINCT txn_id FROM card_transactions),

@@ -103,7 +103,7 @@ def abnormal_amount_by_merchant(spark: SparkSession, data_dir: str, k: float = 2
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect).
 
 # Distinct transactions with NaN amounts as NULL.
 DISTINCT_TRANSACTIONS_SQL = """

@@ -120,7 +120,7 @@ def eda_profile_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect).
 
 QUANTILE_BINS_SQL = f"""
 WITH t AS ({DISTINCT_TRANSACTIONS_SQL}),

@@ -23,7 +23,7 @@ def transaction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect).
 
 REPLAY_REPORT_SQL = """
 SELECT txn_id, count(*) AS copies,

@@ -41,7 +41,7 @@ def shapley_linear_attributions(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).  Requests are unpivoted to (feature, value)
+# The same results stated in SQL (DuckDB dialect).  Requests are unpivoted to (feature, value)
 # and joined to the parameters, which is the textbook formulation.
 
 _FEATURES = [

@@ -191,7 +191,7 @@ def score_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results stated in SQL (DuckDB dialect).
 
 
 def population_sql(model_name: str | None = None) -> str:
