@@ -20,8 +20,9 @@ def check_csv_path(path: str) -> None:
 
 def write_csv_with_index(df: DataFrame, path: str, order_col: str = "txn_id") -> None:
     """CSV with a header whose first name is empty, then a leading 0-based row
-    index in ``order_col`` order.  NULL is an empty field; fields holding a
-    comma or quote are quoted, inner quotes doubled; doubles keep every digit."""
+    index in ``order_col`` order.  NULL (and an empty string, as in the
+    delivered CSV files) is an empty field; fields holding a comma or quote
+    are quoted, inner quotes doubled; doubles keep every digit."""
     check_csv_path(path)
     indexed = with_positions(df, [order_col], "_row_index")
     out = indexed.select(F.col("_row_index").alias(""), *[F.col(c) for c in df.columns])
@@ -31,7 +32,7 @@ def write_csv_with_index(df: DataFrame, path: str, order_col: str = "txn_id") ->
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

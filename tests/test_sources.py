@@ -71,3 +71,29 @@ def test_json_object_round_trip(spark, tmp_path):
     write_json_object(enc, "merchant", "woe", path)  # writing again replaces the file
     back = {r["merchant"]: r["woe"] for r in read_json_object(spark, path, "merchant", "woe").collect()}
     assert back == {"b": 1.25, "a": -0.5, "é": 3e-9}
+
+
+def test_written_files_have_the_expected_shape(spark, tmp_path):
+    import glob
+    import json
+
+    from conftest import data_dir
+
+    from chargeguard.plans import build
+
+    d = data_dir("sf0.001")
+    out = str(tmp_path / "csv")
+    build.features_csv_export(spark, d, out_dir=out)
+    part = sorted(glob.glob(f"{out}/train.csv/part-*.csv"))[0]
+    with open(part, encoding="utf-8") as fh:
+        header = fh.readline().rstrip("\n").split(",")
+    assert header[0] == "" and header[1:4] == ["txn_id", "credit_card_number", "merchant"]
+
+    path = str(tmp_path / "woe.json")
+    build.woe_encoding_export(spark, d, path=path)
+    texts = [open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{path}/part-*"))]
+    body = "".join(texts)
+    obj = json.loads(body)
+    fitted = {r["merchant"]: r["woe"] for r in build.woe_fit(spark, d).collect()}
+    assert isinstance(obj, dict) and obj.keys() == fitted.keys()
+    assert all(abs(obj[k] - fitted[k]) < 1e-12 for k in obj)
