@@ -90,7 +90,14 @@ def class_report(
 
 
 def precision_recall_at_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    return M.precision_recall(_labelled(spark, data_dir), threshold, by=["model_name"])
+    """Precision and recall of the fraud class per model in the log; a model
+    without scored, labelled rows gets 0 for both."""
+    pr = M.precision_recall(_labelled(spark, data_dir), threshold, by=["model_name"])
+    return _all_models(spark, data_dir).join(pr, "model_name", "left").select(
+        "model_name",
+        F.coalesce("precision", F.lit(0.0)).alias("precision"),
+        F.coalesce("recall", F.lit(0.0)).alias("recall"),
+    )
 
 
 def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:
