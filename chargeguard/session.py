@@ -7,6 +7,7 @@ that setting gets a fresh private folder, created here for the run.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -70,6 +71,25 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """Like ``run_dir``, for tables that only this process needs.
+
+    The folder is removed when the process ends, unless its Spark session has
+    ended before; results that read it lazily stay valid until then.
+    """
+    path = run_dir(spark, name)
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    context = spark.sparkContext
+    if context._jsc is None or context._jsc.sc().isStopped():
+        return
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and read it back, cutting lineage.
 
