@@ -58,22 +58,22 @@ def filter_blocks(rows: int, max_filter_mb: int) -> int:
     return max(1, min(most, math.ceil(rows * BITS_PER_ROW / BLOCK_BITS)))
 
 
-def repeated_bits(digests: DataFrame, blocks: int) -> DataFrame:
-    """First pass: (block, bitmap) of the bits that more than one row hits."""
+def bloom_bits(digests: DataFrame, blocks: int, least_hits: int = 1) -> DataFrame:
+    """First pass: (block, bitmap) of the bits that at least so many rows hit."""
     hits = digests.select(
         _block(F.col("digest"), blocks).alias("block"), F.explode(F.array(*_bits(F.col("digest")))).alias("bit")
     )
     return (
         hits.groupBy("block", "bit")
         .agg(F.count("*").alias("hits"))
-        .where("hits > 1")
+        .where(F.col("hits") >= least_hits)
         .groupBy("block")
         .agg(F.expr("bitmap_construct_agg(bit)").alias("bitmap"))
     )
 
 
-def flag_repeats(rows: DataFrame, bits: DataFrame, blocks: int) -> DataFrame:
-    """Second pass: add ``maybe_repeated``, false only for texts that occur once.
+def flag_members(rows: DataFrame, bits: DataFrame, blocks: int) -> DataFrame:
+    """Second pass: add ``member``, false only for digests that aren't in the filter.
 
     ``bits`` has at most ``blocks`` rows of 4 KB, so it is broadcast.
     """
@@ -86,7 +86,7 @@ def flag_repeats(rows: DataFrame, bits: DataFrame, blocks: int) -> DataFrame:
     return (
         rows.withColumn("block", _block(F.col("digest"), blocks))
         .join(F.broadcast(bits), "block", "left")
-        .withColumn("maybe_repeated", F.coalesce(is_set(first) & is_set(second), F.lit(False)))
+        .withColumn("member", F.coalesce(is_set(first) & is_set(second), F.lit(False)))
         .drop("block", "bitmap")
     )
 
@@ -108,12 +108,12 @@ def duplicate_groups(
     )
     rows = digests.count()
     blocks = filter_blocks(rows, max_filter_mb)
-    bits = materialize(repeated_bits(digests, blocks), f"{folder}/bits")
-    flagged = flag_repeats(digests, bits, blocks)
-    single = flagged.where("not maybe_repeated").select(
+    bits = materialize(bloom_bits(digests, blocks, 2), f"{folder}/bits")
+    flagged = flag_members(digests, bits, blocks)
+    single = flagged.where("not member").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest"
     )
-    repeated = flagged.where("maybe_repeated").select("id", "row", "digest")
+    repeated = flagged.where("member").select("id", "row", "digest")
     groups = materialize(
         repeated.groupBy("digest").agg(F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("keep")),
         f"{folder}/groups",
@@ -142,12 +142,12 @@ def drop_duplicates(
     folder = scratch_dir(docs.sparkSession, "exact-dedup")
     digests = materialize(docs.select(text_digest(F.col(text_col)).alias("digest")), f"{folder}/digests")
     blocks = filter_blocks(digests.count(), max_filter_mb)
-    bits = materialize(repeated_bits(digests, blocks), f"{folder}/bits")
+    bits = materialize(bloom_bits(digests, blocks, 2), f"{folder}/bits")
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), text_digest(docs[text_col]).alias("digest"))
-    flagged = flag_repeats(whole, bits, blocks)
+    flagged = flag_members(whole, bits, blocks)
     order = F.struct(F.col("doc").getField(id_col), F.xxhash64(F.col("doc")))
-    stay = flagged.where("maybe_repeated").groupBy("digest").agg(F.max_by("doc", order).alias("doc"))
-    return flagged.where("not maybe_repeated").select("doc").unionByName(stay.select("doc")).select("doc.*")
+    stay = flagged.where("member").groupBy("digest").agg(F.max_by("doc", order).alias("doc"))
+    return flagged.where("not member").select("doc").unionByName(stay.select("doc")).select("doc.*")
 
 
 def documents_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
