@@ -25,8 +25,8 @@ history is spread over many tasks instead of one.  Each chunk then needs the
 state at the end of the previous chunks: last row, counts and amount moments,
 per card and per card-merchant pair.  That state comes from a small
 aggregate of the hot rows, accumulated over the chunks with a window on the
-chunk summary, and is joined back on ``(card, chunk)`` - the key the rows are
-already partitioned by, so only the small side moves.
+chunk summary, and is joined back on ``(card, chunk)`` and, for pairs, the
+merchant.
 """
 
 from __future__ import annotations
@@ -132,16 +132,25 @@ def _combine(n_a: Column, mean_a: Column, m2_a: Column, n_b: Column, mean_b: Col
     return n, mean, m2
 
 
+def _within(mean: Column, least: Column, most: Column) -> Column:
+    """The mean, kept inside the range of its values.
+
+    A sum divided by a count can land just below amounts that are all equal;
+    the next equal amount would then count as abnormal.
+    """
+    return F.when(mean.isNotNull(), F.least(F.greatest(mean, least), most))
+
+
 def _sample_std(n: Column, m2: Column) -> Column:
     return F.when(n >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1)))
 
 
-def _carry(dedup_hot: DataFrame) -> DataFrame:
-    """State at the start of each hot chunk, one row per (card, chunk).
+def _carry(dedup_hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """State at the start of each hot chunk, per card and per card-merchant pair.
 
     Card level: the previous chunk's last row and the rows before the chunk,
-    plus the card total.  Pair level: a map from merchant to the pair's last
-    row before the chunk, its row count and amount moments before the chunk.
+    plus the card total.  Pair level, for pairs seen in the chunk: the pair's
+    last row before it, and its row count, amount moments and range before it.
     """
     last = F.max_by(F.struct("timestamp", "latitude", "longitude"), F.col(ORDER))
     card_chunks = dedup_hot.groupBy(CARD, "_chunk").agg(last.alias("_last"), F.count(F.lit(1)).alias("_rows"))
@@ -165,6 +174,8 @@ def _carry(dedup_hot: DataFrame) -> DataFrame:
             F.count("Amount").alias("_n"),
             F.avg("Amount").alias("_mean"),
             (F.var_pop("Amount") * F.count("Amount")).alias("_m2"),
+            F.min("Amount").alias("_min"),
+            F.max("Amount").alias("_max"),
         )
     )
     wp = Window.partitionBy(CARD, MERCHANT).orderBy("_chunk")
@@ -186,28 +197,24 @@ def _carry(dedup_hot: DataFrame) -> DataFrame:
         F.sum(F.col("_n") * (F.col("_mean") - F.col("_shift"))).over(before).alias("_s1"),
         F.sum(F.col("_n") * F.pow(F.col("_mean") - F.col("_shift"), 2)).over(before).alias("_s2"),
         F.sum("_m2").over(before).alias("_m2s"),
+        F.min("_min").over(before).alias("p_min"),
+        F.max("_max").over(before).alias("p_max"),
         "_shift",
     )
     dm = F.try_divide(F.col("_s1"), F.col("p_n"))
-    pc = pc.select(
+    pair_carry = pc.select(
         CARD,
         MERCHANT,
         "_chunk",
-        F.struct(
-            "p_prev",
-            "p_before",
-            "p_n",
-            F.when(F.col("p_n") > 0, F.col("_shift") + dm).alias("p_mean"),
-            F.when(
-                F.col("p_n") > 0,
-                F.col("_m2s") + F.col("_s2") - F.col("p_n") * dm * dm,
-            ).alias("p_m2"),
-        ).alias("_state"),
-    )
-    pair_maps = pc.groupBy(CARD, "_chunk").agg(
-        F.map_from_entries(F.collect_list(F.struct(MERCHANT, "_state"))).alias("p_map")
+        "p_prev",
+        "p_before",
+        "p_n",
+        F.when(F.col("p_n") > 0, F.col("_shift") + dm).alias("p_mean"),
+        F.when(F.col("p_n") > 0, F.col("_m2s") + F.col("_s2") - F.col("p_n") * dm * dm).alias("p_m2"),
+        "p_min",
+        "p_max",
     )
-    return card_carry.join(pair_maps, [CARD, "_chunk"], "left")
+    return card_carry, pair_carry
 
 
 def history_features(
@@ -263,10 +270,14 @@ def history_features(
         F.lag("longitude").over(wm).alias("_plon_m"),
         F.count(amount).over(cum).alias("_n_cum"),
         F.avg(amount).over(cum).alias("_mean_cum"),
+        F.min(amount).over(cum).alias("_min_cum"),
+        F.max(amount).over(cum).alias("_max_cum"),
         (F.var_pop(amount).over(cum) * F.count(amount).over(cum)).alias("_m2_cum"),
         F.stddev_samp(amount).over(cum).alias("_std_cum"),
         F.count(amount).over(prev).alias("_n_prev"),
         F.avg(amount).over(prev).alias("_mean_prev"),
+        F.min(amount).over(prev).alias("_min_prev"),
+        F.max(amount).over(prev).alias("_max_prev"),
         (F.var_pop(amount).over(prev) * F.count(amount).over(prev)).alias("_m2_prev"),
         F.stddev_samp(amount).over(prev).alias("_std_prev"),
     )
@@ -276,8 +287,9 @@ def history_features(
     else:
         # Only hot cards' rows feed the carry; the filter reaches the scan side,
         # so this branch reads the pruned columns and shuffles hot rows only.
-        carry = _carry(dedup.filter(F.col("_hot")))
-        feats = _finish(local.join(carry, [CARD, "_chunk"], "left"), True, k, running_count)
+        by_card_chunk, by_pair_chunk = _carry(dedup.filter(F.col("_hot")))
+        carried = local.join(by_card_chunk, [CARD, "_chunk"], "left").join(by_pair_chunk, [CARD, MERCHANT, "_chunk"], "left")
+        feats = _finish(carried, True, k, running_count)
 
     # Rows without a card have no history: NULL features, 0 flag and distances.
     unknown = (
@@ -311,23 +323,28 @@ def _finish(df: DataFrame, with_carry: bool | None, k: float, running_count: boo
         before_c = F.coalesce(F.col("c_before"), F.lit(0))
         total = F.coalesce(F.col("c_total"), F.col("_rows_c"))
 
-        st = F.when(has_m, F.element_at(F.col("p_map"), F.col(MERCHANT)))
         first_m = F.col("_rn_m") == 1
-        pts_m = F.when(first_m, st["p_prev"]["timestamp"]).otherwise(F.col("_pts_m"))
-        plat_m = F.when(first_m, st["p_prev"]["latitude"]).otherwise(F.col("_plat_m"))
-        plon_m = F.when(first_m, st["p_prev"]["longitude"]).otherwise(F.col("_plon_m"))
-        has_prev_m = (~first_m) | st["p_prev"].isNotNull()
-        before_m = F.coalesce(st["p_before"], F.lit(0))
+        pts_m = F.when(first_m, F.col("p_prev")["timestamp"]).otherwise(F.col("_pts_m"))
+        plat_m = F.when(first_m, F.col("p_prev")["latitude"]).otherwise(F.col("_plat_m"))
+        plon_m = F.when(first_m, F.col("p_prev")["longitude"]).otherwise(F.col("_plon_m"))
+        has_prev_m = (~first_m) | F.col("p_prev").isNotNull()
+        before_m = F.coalesce(F.col("p_before"), F.lit(0))
         n_c, mean_c, m2_c = _combine(
-            st["p_n"], st["p_mean"], st["p_m2"], F.col("_n_cum"), F.col("_mean_cum"), F.col("_m2_cum")
+            F.col("p_n"), F.col("p_mean"), F.col("p_m2"), F.col("_n_cum"), F.col("_mean_cum"), F.col("_m2_cum")
         )
         n_p, mean_p, m2_p = _combine(
-            st["p_n"], st["p_mean"], st["p_m2"], F.col("_n_prev"), F.col("_mean_prev"), F.col("_m2_prev")
+            F.col("p_n"), F.col("p_mean"), F.col("p_m2"), F.col("_n_prev"), F.col("_mean_prev"), F.col("_m2_prev")
+        )
+        carried = F.coalesce(F.col("p_n"), F.lit(0)) > 0
+        run_mean = _within(
+            F.when(n_c > 0, mean_c),
+            F.least(F.col("p_min"), F.col("_min_cum")),
+            F.greatest(F.col("p_max"), F.col("_max_cum")),
         )
-        carried = F.coalesce(st["p_n"], F.lit(0)) > 0
-        run_mean = F.when(n_c > 0, mean_c)
         run_std = F.when(carried, _sample_std(n_c, m2_c)).otherwise(F.col("_std_cum"))
-        prev_mean = mean_p
+        prev_mean = _within(
+            mean_p, F.least(F.col("p_min"), F.col("_min_prev")), F.greatest(F.col("p_max"), F.col("_max_prev"))
+        )
         prev_std = F.when(carried, _sample_std(n_p, m2_p)).otherwise(F.col("_std_prev"))
         prev_n = n_p
     else:
@@ -338,9 +355,10 @@ def _finish(df: DataFrame, with_carry: bool | None, k: float, running_count: boo
         pts_m, plat_m, plon_m = F.col("_pts_m"), F.col("_plat_m"), F.col("_plon_m")
         has_prev_m = F.col("_rn_m") > 1
         before_m = F.lit(0)
-        run_mean = F.col("_mean_cum")
+        run_mean = _within(F.col("_mean_cum"), F.col("_min_cum"), F.col("_max_cum"))
         run_std = F.col("_std_cum")
-        prev_mean, prev_std, prev_n = F.col("_mean_prev"), F.col("_std_prev"), F.col("_n_prev")
+        prev_mean = _within(F.col("_mean_prev"), F.col("_min_prev"), F.col("_max_prev"))
+        prev_std, prev_n = F.col("_std_prev"), F.col("_n_prev")
 
     def distance(has_prev: Column, plat: Column, plon: Column) -> Column:
         prev_missing = (~has_prev) | plat.isNull() | plon.isNull()

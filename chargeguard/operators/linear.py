@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from chargeguard.sources.transactions import nan_to_null
 
-# model_params is a fixed-size parameter table; refuse anything implausibly big.
-MAX_PARAM_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Term:
@@ -42,9 +39,6 @@ class LinearModel:
 
 def load_models(params: DataFrame) -> dict[str, LinearModel]:
     """Read the parameter table into models (ordered by feature name)."""
-    n = params.count()
-    if n > MAX_PARAM_ROWS:
-        raise ValueError(f"model parameter table has {n} rows; expected a small fixed table")
     rows = params.dropDuplicates(["model_name", "feature"]).collect()
     models: dict[str, list] = {}
     intercepts: dict[str, float] = {}

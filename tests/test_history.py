@@ -12,6 +12,7 @@ from chargeguard.functions.geodesic import vincenty_km
 from chargeguard.operators.history import history_features
 from chargeguard.plans.features import CARD_HISTORY_FEATURES_SQL, transactions
 from chargeguard.sources.transactions import TRANSACTION_SCHEMA
+from chargeguard.streaming.jobs import history_stream
 from conftest import assert_frames_match, data_dir, duck
 
 
@@ -102,3 +103,20 @@ def test_partitioning_does_not_change_result(spark):
     a = history_features(tx).toPandas()
     b = history_features(tx.repartition(7, "Amount").sortWithinPartitions("latitude")).toPandas()
     assert_frames_match(a, b, ["txn_id"], rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize("amount", [1.10, 9.99, 0.07])
+def test_equal_amounts_are_never_abnormal(spark, tmp_path, amount):
+    rows = [(i, 7, "m", i, amount, 1.0, 2.0, 0) for i in range(20)] + [(20, 7, "m", 20, amount * 2, 1.0, 2.0, 0)]
+    table = _tx(spark, rows)
+    want = [0] * 20 + [1]
+    for chunk_rows in (1_000_000, 6):
+        out = history_features(table, chunk_rows=chunk_rows).orderBy("txn_id").toPandas()
+        assert out["is_anormal_amount"].tolist() == want
+        assert out["running_mean_Amount_by_merchant"].tolist()[:20] == [amount] * 20
+    table.write.parquet(str(tmp_path / "in"))
+    streamed = history_stream(spark, str(tmp_path / "in"), str(tmp_path / "out")).orderBy("txn_id").toPandas()
+    assert streamed["is_anormal_amount"].tolist() == want
+    alerts = history_stream(spark, str(tmp_path / "in"), str(tmp_path / "alerts"), alerts_only=True)
+    assert [r["txn_id"] for r in alerts.collect()] == [20]
+    assert spark.read.parquet(str(tmp_path / "alerts" / "table")).count() == 1
