@@ -27,12 +27,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargeguard.operators.metrics import ranking_metrics
 from chargeguard.operators.smote import smote
-from chargeguard.session import materialize, run_dir
+from chargeguard.session import materialize, scratch_dir
 from chargeguard.sources.transactions import nan_to_null
 
 LABEL = "Class"
 KEY = "txn_id"
+ROWS_PER_TASK = 50_000
 
 
 def _value(c: str) -> F.Column:
@@ -116,6 +118,45 @@ class FittedModel:
     zscores: dict = field(default_factory=dict)
 
 
+@dataclass
+class TrainingRows:
+    """Preprocessed training rows, ready for any number of classifiers."""
+
+    rows: DataFrame
+    count: int
+    inputs: list[str]
+    imputes: dict
+    zscores: dict
+
+
+def prepare_training(
+    rows: DataFrame, inputs: list[str], seed: int = 123, resample: bool = True, work_dir: str | None = None
+) -> TrainingRows:
+    """Fit imputation and standardisation on ``rows`` and balance them with
+    SMOTE (if ``resample``)."""
+    imputes = fit_imputation(rows, inputs)
+    imputed = impute(rows.filter(F.col(LABEL).isNotNull()), imputes, [KEY, LABEL])
+    zscores = fit_zscore(imputed, inputs)
+    training = imputed.select(LABEL, *inputs)
+    if resample:
+        synthetic = smote(imputed, inputs, LABEL, KEY, seed)
+        training = training.unionByName(synthetic.select(LABEL, *inputs))
+    folder = work_dir or scratch_dir(rows.sparkSession, "training")
+    training = materialize(training, f"{folder}/rows")
+    n = training.count()
+    # A fit makes many passes; tasks of a few rows would cost more than they save.
+    return TrainingRows(training.coalesce(max(1, -(-n // ROWS_PER_TASK))), n, inputs, imputes, zscores)
+
+
+def fit_classifier(data: TrainingRows, model_type: str = "lr", seed: int = 123, **overrides) -> FittedModel:
+    """Fit one classifier on prepared rows."""
+    prep = preprocessing_stage(data.imputes, data.zscores)
+    assembler = VectorAssembler(inputCols=[f"z_{c}" for c in data.inputs], outputCol="features", handleInvalid="keep")
+    classifier = make_classifier(model_type, data.count, seed, **overrides)
+    fitted = Pipeline(stages=[prep, assembler, classifier]).fit(data.rows)
+    return FittedModel(model_type, fitted, data.inputs, data.imputes, data.zscores)
+
+
 def fit_model(
     rows: DataFrame,
     inputs: list[str],
@@ -125,23 +166,8 @@ def fit_model(
     work_dir: str | None = None,
     **overrides,
 ) -> FittedModel:
-    """Fit imputation and standardisation on ``rows``, balance them with
-    SMOTE (if ``resample``), and fit the classifier on the result."""
-    spark = rows.sparkSession
-    imputes = fit_imputation(rows, inputs)
-    imputed = impute(rows.filter(F.col(LABEL).isNotNull()), imputes, [KEY, LABEL])
-    zscores = fit_zscore(imputed, inputs)
-    training = imputed.select(LABEL, *inputs)
-    if resample:
-        synthetic = smote(imputed, inputs, LABEL, KEY, seed)
-        training = training.unionByName(synthetic.select(LABEL, *inputs))
-    training = materialize(training, f"{work_dir or run_dir(spark, 'training')}/rows")
-    prep = preprocessing_stage(imputes, zscores)
-    assembler = VectorAssembler(inputCols=[f"z_{c}" for c in inputs], outputCol="features", handleInvalid="keep")
-    n = training.count()
-    classifier = make_classifier(model_type, n, seed, **overrides)
-    fitted = Pipeline(stages=[prep, assembler, classifier]).fit(training)
-    return FittedModel(model_type, fitted, inputs, imputes, zscores)
+    """Prepare ``rows`` and fit one classifier on them."""
+    return fit_classifier(prepare_training(rows, inputs, seed, resample, work_dir), model_type, seed, **overrides)
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -158,29 +184,30 @@ def classifier_of(model: PipelineModel):
 # Evaluation.
 
 
-def hard_metrics(scored: DataFrame, threshold: float = 0.5) -> dict:
-    """Accuracy, precision, recall and F1 (class 1) from one aggregation."""
-    pred = F.col("score") > threshold
-    one = F.col(LABEL) == 1
-    r = scored.agg(
+METRICS = ["accuracy", "auc", "recall", "precision", "f1"]
+
+
+def fold_metrics(scored: DataFrame, by: str, threshold: float = 0.5) -> dict[str, dict]:
+    """Accuracy, ROC AUC, recall, precision and F1 (class 1) per value of ``by``.
+
+    AUC is None where a class is missing."""
+    pred, one = F.col("score") > threshold, F.col(LABEL) == 1
+    counts = scored.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(pred & one, 1)).alias("tp"),
         F.count(F.when(pred & ~one, 1)).alias("fp"),
         F.count(F.when(~pred & one, 1)).alias("fn"),
-        F.count(F.when(~pred & ~one, 1)).alias("tn"),
-    ).first()
-    tp, fp, fn, tn, n = r["tp"], r["fp"], r["fn"], r["tn"], r["n"]
-    precision = tp / (tp + fp) if tp + fp else 0.0
-    recall = tp / (tp + fn) if tp + fn else 0.0
-    f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-    return {"accuracy": (tp + tn) / n if n else 0.0, "precision": precision, "recall": recall, "f1": f1}
-
-
-def auc(scored: DataFrame) -> float | None:
-    from chargeguard.operators.metrics import ranking_metrics
-
-    r = ranking_metrics(scored.withColumn("model_name", F.lit("m")), ["model_name"]).first()
-    return None if r is None else r["roc_auc"]
+    )
+    areas = {r[by]: r["roc_auc"] for r in ranking_metrics(scored, [by]).collect()}
+    out = {}
+    for r in counts.collect():
+        tp, fp, fn, n = r["tp"], r["fp"], r["fn"], r["n"]
+        precision = tp / (tp + fp) if tp + fp else 0.0
+        recall = tp / (tp + fn) if tp + fn else 0.0
+        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+        values = ((n - fp - fn) / n, areas.get(r[by]), recall, precision, f1)
+        out[r[by]] = dict(zip(METRICS, values))
+    return out
 
 
 def cross_validate_many(
@@ -193,30 +220,35 @@ def cross_validate_many(
 ) -> list[dict]:
     """Mean fold metrics for each (model_type, params) in ``configs``.
 
-    ``rows`` carries ``fold``.  Imputation, SMOTE and scaling are fitted
-    inside each fold on its training part only.  All (config, fold) fits are
-    independent Spark jobs and run concurrently from one thread pool."""
-    spark = rows.sparkSession
+    ``rows`` carries ``fold``.  Imputation, SMOTE and scaling are fitted on
+    the training part of each fold, once for all configs.  The fits are
+    independent Spark jobs and run concurrently from one thread pool; their
+    scores are measured together.  A fold whose AUC is undefined is left out
+    of the mean AUC."""
+    folder = scratch_dir(rows.sparkSession, "cross-validation")
 
-    def one(task: tuple[int, int]) -> tuple[int, dict]:
+    def prepare(k: int) -> TrainingRows:
+        return prepare_training(rows.filter(F.col("fold") != k), inputs, seed, work_dir=f"{folder}/fold-{k}")
+
+    def fit(task: tuple[int, int]) -> None:
         c, k = task
         model_type, params = configs[c]
-        train = rows.filter(F.col("fold") != k)
-        valid = rows.filter(F.col("fold") == k)
-        fitted = fit_model(train, inputs, model_type, seed, **params)
-        scored = materialize(score(fitted.model, valid, [KEY, LABEL]), run_dir(spark, "cv-scores"))
-        m = hard_metrics(scored)
-        m["auc"] = auc(scored)
-        return c, m
-
-    tasks = [(c, k) for c in range(len(configs)) for k in range(folds)]
+        fitted = fit_classifier(prepared[k], model_type, seed, **params)
+        scored = score(fitted.model, rows.filter(F.col("fold") == k), [KEY, LABEL])
+        scored.coalesce(max(1, prepared[k].count // ROWS_PER_TASK)).write.parquet(f"{folder}/scores/run={c}-{k}")
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, tasks))
-    keys = ["accuracy", "auc", "recall", "precision", "f1"]
+        prepared = list(pool.map(prepare, range(folds)))
+        list(pool.map(fit, [(c, k) for c in range(len(configs)) for k in range(folds)]))
+    found = fold_metrics(rows.sparkSession.read.parquet(f"{folder}/scores"), "run")
     out = []
     for c in range(len(configs)):
-        mine = [m for i, m in results if i == c]
-        out.append({k: sum((m[k] or 0.0) for m in mine) / len(mine) for k in keys})
+        mine = [found[f"{c}-{k}"] for k in range(folds) if f"{c}-{k}" in found]
+        means = {}
+        for m in METRICS:
+            values = [f[m] for f in mine if f[m] is not None]
+            means[m] = sum(values) / len(values) if values else 0.0
+        out.append(means)
     return out
 
 
