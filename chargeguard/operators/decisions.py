@@ -134,7 +134,8 @@ def cut_table(population: DataFrame, bins: int = 20, by: list[str] | None = None
         F.when(rn > 0, F.lit(100.0) * rf / rn).otherwise(0.0).alias("rejected_fraud_rate"),
         F.when(F.col("ak") > 0, F.col("ac") / F.col("ak")).alias("chargeback_rate"),
         F.col("aa").alias("amount_lossed"),
-        (F.col("_scored_amt") - F.col("aa")).alias("amount_saved"),
+        # Two sums of the same amounts can differ in the last bits.
+        F.when(rf > 0, F.col("_scored_amt") - F.col("aa")).otherwise(0.0).alias("amount_saved"),
     )
 
 
