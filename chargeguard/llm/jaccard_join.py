@@ -104,8 +104,36 @@ def frequent_shingles(docs: DataFrame, text_col: str, words: int) -> tuple[np.nd
     return found[order], top["n"].to_numpy("int64")[order]
 
 
+def set_digest(items: np.ndarray) -> int | None:
+    """64 bits that tell sets apart; none for the empty set."""
+    if not len(items):
+        return None
+    mixed = items * (items | np.uint64(1)) + (items >> np.uint64(29))
+    return int((mixed.sum(dtype="uint64") * np.uint64(BASE) ^ np.uint64(len(items))).view("int64"))
+
+
+def whole_sets(docs: DataFrame, text_col: str, rule: Similarity, wanted: DataFrame) -> DataFrame:
+    """(set_id, items) of the ``wanted`` sets.
+
+    Sets are larger than texts, so they are made again rather than kept; a
+    Bloom filter lets through those that are wanted, and few others.
+    """
+
+    def prepare():
+        def describe(texts: list[str]) -> dict[str, list]:
+            sets = list(shingle_sets(texts, rule.words))
+            return {"digest": [set_digest(s) for s in sets], "items": [s.view("int64") for s in sets]}
+
+        return describe
+
+    sets = map_texts(docs, text_col, [], prepare, "digest long, items array<long>").where("digest IS NOT NULL")
+    blocks = filter_blocks(wanted.count(), 256)
+    near = flag_members(sets, bloom_bits(wanted.select(F.col("set_id").alias("digest")), blocks), blocks).where("member")
+    return near.select(F.col("digest").alias("set_id"), "items").dropDuplicates(["set_id"])
+
+
 def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity) -> DataFrame:
-    """Per row: id, set_id, size, the set, its rarest shingles in order, and what scanning their lists costs."""
+    """Per row: id, set_id, size, the set's rarest shingles in order, and what scanning their lists costs."""
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(frequent_shingles(docs, text_col, rule.words))
 
@@ -113,7 +141,7 @@ def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity)
         known, counts = frequent.value
 
         def describe(texts: list[str]) -> dict[str, list]:
-            out: dict[str, list] = {c: [] for c in ("set_id", "size", "items", "rarest", "scan")}
+            out: dict[str, list] = {c: [] for c in ("set_id", "size", "rarest", "scan")}
             for items in shingle_sets(texts, rule.words):
                 n = np.ones(len(items), "int64")
                 if len(known):
@@ -121,17 +149,15 @@ def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity)
                     n = np.where(known[slot] == items, counts[slot], n)
                 # One more than the prefix, for the pairs of light sets.
                 keep = np.lexsort((items, n))[: rule.prefix(len(items)) + 1] if len(items) else []
-                mixed = items * (items | np.uint64(1)) + (items >> np.uint64(29))
-                out["set_id"].append(int((mixed.sum(dtype="uint64") * np.uint64(BASE) ^ np.uint64(len(items))).view("int64")) if len(items) else None)
+                out["set_id"].append(set_digest(items))
                 out["size"].append(len(items))
-                out["items"].append(items.view("int64"))
                 out["rarest"].append(items[keep].view("int64") if len(items) else [])
                 out["scan"].append(int(n[keep[:-1]].sum()) if len(items) else 0)
             return out
 
         return describe
 
-    return map_texts(docs, text_col, [id_col], prepare, "set_id long, size int, items array<long>, rarest array<long>, scan long")
+    return map_texts(docs, text_col, [id_col], prepare, "set_id long, size int, rarest array<long>, scan long")
 
 
 def choose_boundary(sets: DataFrame, rule: Similarity) -> int:
@@ -155,16 +181,11 @@ def list_entries(sets: DataFrame, rule: Similarity, boundary: int) -> DataFrame:
     return entries[0].unionByName(entries[1]).select("entry.key", "set_id", "size", "entry.place")
 
 
-def verified(pairs: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sets are similar.
-
-    A Bloom filter over the sets in question keeps the others from shuffling.
-    """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    blocks = filter_blocks(2 * pairs.count(), 256)
-    near = flag_members(rows.select(F.col("set_id").alias("digest"), "items"), bloom_bits(wanted, blocks), blocks)
-    near = near.where("member").select(F.col("digest").alias("set_id"), "items").dropDuplicates(["set_id"])
-    a, b = (near.select(F.col("set_id").alias(c), F.col("items").alias(f"of_{c}")) for c in "ab")
+def verified(pairs: DataFrame, docs: DataFrame, text_col: str, rule: Similarity, folder: str) -> DataFrame:
+    """The pairs (a, b) whose sets are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = materialize(whole_sets(docs, text_col, rule, wanted), f"{folder}-sets")
+    a, b = (sets.select(F.col("set_id").alias(c), F.col("items").alias(f"of_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(a, "a").join(b, "b")
@@ -173,18 +194,22 @@ def verified(pairs: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def similar_sets(sets: DataFrame, rows: DataFrame, rule: Similarity, folder: str) -> DataFrame:
-    """(node, component) of all distinct sets that have a link."""
+def similar_sets(sets: DataFrame, docs: DataFrame, text_col: str, rule: Similarity, folder: str) -> DataFrame:
+    """(node, component) of all distinct sets of ``docs`` that have a link."""
     boundary = choose_boundary(sets, rule)
     entries = list_entries(sets, rule, boundary)
     # Only lists with several sets matter; the hub is the one with the fewest rarer shingles.
     lists = entries.groupBy("key").agg(F.min(F.struct("place", "set_id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(entries.join(lists.select("key", "hub"), "key"), f"{folder}/lists")
+    lists = materialize(lists.select("key", "hub"), f"{folder}/hubs")
+    # A Bloom filter keeps the entries of other lists, which are most, from shuffling again.
+    blocks = filter_blocks(lists.count(), 256)
+    in_lists = flag_members(entries.withColumn("digest", F.col("key")), bloom_bits(lists.select(F.col("key").alias("digest")), blocks), blocks)
+    shared = materialize(in_lists.where("member").drop("member", "digest").join(lists, "key"), f"{folder}/lists")
     ordered = (F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    in_size = F.least("size", "hub.size") * 100 >= rule.percent * F.greatest("size", "hub.size")
-    pairs = shared.where((F.col("set_id") != F.col("hub.set_id")) & in_size).select(F.col("set_id").alias("x"), F.col("hub.set_id").alias("y"))
+    # A similar pair passes at its first common shingle.
+    pairs = shared.alias("m").where((F.col("m.set_id") != F.col("hub.set_id")) & rule.may_link("m", "hub")).select(F.col("set_id").alias("x"), F.col("hub.set_id").alias("y"))
     pairs = materialize(pairs.select(*ordered).distinct(), f"{folder}/hub-pairs")
-    links = materialize(verified(pairs, rows, rule), f"{folder}/hub-links")
+    links = materialize(verified(pairs, docs, text_col, rule, f"{folder}/hub"), f"{folder}/hub-links")
     known = materialize(components(links), f"{folder}/hub-components")
     # What is left: pairs in one list of which at least one isn't in the hub's component.
     of_hub = known.select(F.col("node").alias("hub_id"), F.col("component").alias("hub_component"))
@@ -202,9 +227,9 @@ def similar_sets(sets: DataFrame, rows: DataFrame, rule: Similarity, folder: str
     open_pairs = apart.join(rest, (F.col("p.key") == F.col("q.key")) & (F.col("p.component") != F.col("q.component")) & rule.may_link("p", "q"))
     open_pairs = open_pairs.select(F.col("p.set_id").alias("x"), F.col("q.set_id").alias("y")).select(*ordered).distinct()
     open_pairs = materialize(open_pairs.join(pairs, ["a", "b"], "left_anti"), f"{folder}/open-pairs")
-    more = materialize(verified(open_pairs, rows, rule), f"{folder}/more-links")
-    if more.isEmpty():
+    if open_pairs.isEmpty():
         return known
+    more = materialize(verified(open_pairs, docs, text_col, rule, f"{folder}/open"), f"{folder}/more-links")
     return components(links.unionByName(more))
 
 
@@ -215,7 +240,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), id_col: st
     groups = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(id_col).alias("least_id"), F.count("*").alias("n"))
     once = rows.where("set_id IS NOT NULL").dropDuplicates(["set_id"])
     distinct = materialize(once.select("set_id", "size", "rarest", "scan"), f"{folder}/distinct")
-    nodes = similar_sets(distinct, rows, rule, folder)
+    nodes = similar_sets(distinct, docs, text_col, rule, folder)
     named = groups.join(nodes.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     by_set = named.join(least, "component").select("set_id", "component_id")
