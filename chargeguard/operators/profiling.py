@@ -3,9 +3,9 @@ frequent values, histograms, correlations and associations.
 
 All statistics are aggregations with map-side partial aggregation; only
 fixed-size results (edges of a handful of bins, one row of totals) reach the
-driver.  Exact quantiles hold each group's distinct values in one task; the
-``approx`` variants use ``percentile_approx`` (a bounded sketch per group) for
-very large or skewed groups, such as the history of a fleet card.
+driver.  Exact quantiles are read off running counts over range buckets; the
+``approx`` variants use ``percentile_approx`` (a bounded sketch per group), one
+pass instead of several.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeguard.operators.ranking import exact_quantiles
 from chargeguard.sources.transactions import nan_to_null
 
 APPROX_ACCURACY = 10_000
@@ -31,12 +32,6 @@ def _valid(col: str) -> Column:
     return nan_to_null(F.col(col).cast("double"))
 
 
-def _quantiles(values: Column, probs: list[float], approx: bool) -> Column:
-    if approx:
-        return F.percentile_approx(values, probs, APPROX_ACCURACY)
-    return F.percentile(values, F.array(*[F.lit(p) for p in probs]))
-
-
 # ---------------------------------------------------------------------------
 # Quantile bins.
 
@@ -55,10 +50,10 @@ def quantile_edges(df: DataFrame, column: str, q: int, approx: bool = False) ->
         edges = [float(x) for x in row["e"]]
         edges[0], edges[-1] = float(row["lo"]), float(row["hi"])
     else:
-        row = df.agg(_quantiles(v, probs, False).alias("e")).first()
-        if row["e"] is None:
+        row = exact_quantiles(df.select(v.alias("_v")), "_v", probs).first()
+        if row is None or row["quantiles"][0] is None:
             return []
-        edges = [float(x) for x in row["e"]]
+        edges = [float(x) for x in row["quantiles"]]
     return sorted(set(edges))
 
 
@@ -128,12 +123,13 @@ def violin_stats(
     rows = df.select(*groups, v.alias("_v")).filter(F.col("_v").isNotNull())
     for g in groups:
         rows = rows.filter(F.col(g).isNotNull())
-    q = rows.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("_v").alias("min"),
-        F.max("_v").alias("max"),
-        _quantiles(F.col("_v"), [0.25, 0.5, 0.75], approx).alias("_q"),
-    )
+    quartiles = [0.25, 0.5, 0.75]
+    spans = [F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max")]
+    if approx:
+        q = rows.groupBy(*groups).agg(*spans, F.percentile_approx("_v", quartiles, APPROX_ACCURACY).alias("_q"))
+    else:
+        exact = exact_quantiles(rows, "_v", quartiles, groups).withColumnRenamed("quantiles", "_q")
+        q = rows.groupBy(*groups).agg(*spans).join(exact, groups)
     q = q.select(
         *groups,
         "n",
@@ -234,7 +230,7 @@ def column_profile(df: DataFrame, approx: bool = False) -> DataFrame:
     """One row per column of ``df`` (see PROFILE_COLUMNS).  Skewness and
     kurtosis are the bias-corrected sample statistics G1 and G2 (0 for a
     constant column); quartiles are linear-interpolated (approximate ranks
-    with ``approx``), and so is ``distinct`` (HyperLogLog++, 2% error).
+    with ``approx``), and so is ``distinct`` (HyperLogLog++, 1% standard error).
 
     Four single-row aggregations: moments (one code-generated hash
     aggregate), distinct counts, quartiles and duplicate rows.  Keeping them
@@ -255,13 +251,19 @@ def column_profile(df: DataFrame, approx: bool = False) -> DataFrame:
         *[F.skewness(val[c]).alias(f"g1_{i}") for i, c in enumerate(cols) if c in numeric],
         *[F.kurtosis(val[c]).alias(f"g2_{i}") for i, c in enumerate(cols) if c in numeric],
     ).first()
-    distinct_fn = (lambda v: F.approx_count_distinct(v, 0.02)) if approx else F.count_distinct
-    distincts = df.agg(*[distinct_fn(val[c]).alias(f"d_{i}") for i, c in enumerate(cols)]).first()
-    quarts = (
-        df.agg(*[_quantiles(val[c], [0.25, 0.5, 0.75], approx).alias(f"q_{i}") for i, c in enumerate(cols) if c in numeric]).first()
-        if numeric
-        else None
-    )
+    distinct_fn = (lambda v: F.approx_count_distinct(v, 0.01)) if approx else F.count_distinct
+    # Distinct values are counted in their own type: long numbers can be equal as doubles.
+    own = {c: nan_to_null(c) if isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType)) else F.col(c) for c in cols}
+    distincts = df.agg(*[distinct_fn(own[c]).alias(f"d_{i}") for i, c in enumerate(cols)]).first()
+    quartiles = [0.25, 0.5, 0.75]
+    quarts: dict[str, list] = {}
+    if approx and numeric:
+        found = df.agg(*[F.percentile_approx(val[c], quartiles, APPROX_ACCURACY).alias(f"q_{cols.index(c)}") for c in numeric]).first()
+        quarts = {c: found[f"q_{cols.index(c)}"] for c in numeric}
+    elif numeric:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), val[c].alias("value")) for c in numeric]))
+        long = df.select(pairs.alias("p")).select("p.column", "p.value")
+        quarts = {r["column"]: r["quantiles"] for r in exact_quantiles(long, "value", quartiles, ["column"]).collect()}
     dups = (
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_c"))
@@ -280,7 +282,7 @@ def column_profile(df: DataFrame, approx: bool = False) -> DataFrame:
                 skew = 0.0 if std == 0 else (None if g1 is None else g1 * math.sqrt(n * (n - 1)) / (n - 2))
             if n >= 4 and std is not None:
                 kurt = 0.0 if std == 0 else (None if g2 is None else ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
-            q = quarts[f"q_{i}"] or [None, None, None]
+            q = quarts.get(c) or [None, None, None]
             row += [
                 moments[f"zeros_{i}"],
                 _float(moments[f"min_{i}"]),

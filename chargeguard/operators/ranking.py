@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
+from chargeguard.session import materialize, scratch_dir
+
 # Buckets used for global positions: at least POSITION_BUCKETS, and enough
 # that a bucket holds about BUCKET_ROWS rows.  The offset table has one row
 # per (group, bucket) and is broadcast only below OFFSET_BROADCAST_ROWS.
@@ -116,6 +118,8 @@ def kth_smallest(df: DataFrame, col: str, k: int):
     below = 0
     eps = 3.0 / APPROX_ACCURACY
     while True:
+        if lo is not None and lo == hi:
+            return lo  # one value fills the whole range
         sub = df if lo is None else df.filter((F.col(col) >= lo) & (F.col(col) <= hi))
         m = sub.count()
         j = k - below
@@ -141,6 +145,32 @@ def kth_smallest(df: DataFrame, col: str, k: int):
                 eps = 1.0
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
+    """(by..., quantiles): interpolated quantiles of the non-null values of ``col`` per group.
+
+    Equal values are counted first and the counts accumulated over range
+    buckets, so no task holds all values of a group."""
+    by = list(by or [])
+    counts = df.filter(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(counts, f"{scratch_dir(df.sparkSession, 'quantiles')}/counts")
+    totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
+    ranked = with_running_sums(counts, col, ["_n"], by=by)
+    ranked = ranked.join(totals, by) if by else ranked.join(F.broadcast(totals.filter("_total IS NOT NULL")))
+    found = []
+    for i, p in enumerate(probs):
+        place = F.lit(float(p)) * (F.col("_total") - 1)
+        for side, rank in (("lo", F.floor(place)), ("hi", F.ceil(place))):
+            found.append(F.min(F.when(F.col("cum__n") > rank, F.col(col))).alias(f"_{side}{i}"))
+    ends = ranked.groupBy(*by).agg(F.first("_total").alias("_total"), *found)
+    values = []
+    for i, p in enumerate(probs):
+        place = F.lit(float(p)) * (F.col("_total") - 1)
+        part = place - F.floor(place)
+        lo, hi = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
+        values.append(F.when(part == 0, lo).otherwise((1 - part) * lo + part * hi))
+    return ends.select(*by, F.array(*values).alias("quantiles"))
+
+
 def with_running_sums(
     df: DataFrame,
     order_col: str,
