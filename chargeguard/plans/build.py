@@ -3,9 +3,8 @@
 The build computes the history features over the whole table, splits by feed
 position, fits the merchant WoE encoding on the train side only, encodes both
 sides, and writes the train table, the test table and the encoding under one
-run folder.  Intermediate results are written as Parquet in that folder so
-that every later pass (split boundary, fit, writes) reads only the columns it
-needs instead of re-running the feature windows.
+run folder.  The split and the encoding are found first, from the raw columns,
+so that the features are computed and written once.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from chargeguard.operators.encoding import apply_woe, fit_woe
 from chargeguard.operators.history import FEATURE_COLUMNS, history_features
 from chargeguard.operators.splits import split_boundary
 from chargeguard.plans.features import DISTINCT_TRANSACTIONS_SQL, transactions
-from chargeguard.session import materialize, run_dir
+from chargeguard.session import materialize, run_dir, scratch_dir
 from chargeguard.sources.sinks import (
     read_csv_with_index,
     read_json_object,
@@ -91,15 +90,15 @@ def build_features(
     run folder under the shared folder by default)."""
     out = out_dir or run_dir(spark, "feature-build")
     build = FeatureBuild(spark, out)
-    feats = materialize(history_features(transactions(spark, data_dir)), f"{out}/history")
-    boundary = split_boundary(feats.select("txn_id"), "txn_id", test_size)
-    with_split = feats.withColumn("split", split_column(boundary))
+    # The split and the encoding need raw columns only, so the features are written once.
+    raw = materialize(distinct_transactions(spark, data_dir), scratch_dir(spark, "distinct-transactions"))
+    split = split_column(split_boundary(raw.select("txn_id"), "txn_id", test_size))
     encoding = materialize(
-        fit_woe(with_split.filter(F.col("split") == "train"), "merchant", "Class", delta),
+        fit_woe(raw.withColumn("split", split).filter(F.col("split") == "train"), "merchant", "Class", delta),
         build.encoding_table_path,
     )
     write_json_object(encoding, "merchant", "woe", build.encoding_path)
-    encoded = apply_woe(with_split, encoding)
+    encoded = apply_woe(history_features(raw).withColumn("split", split), encoding)
     encoded.select(*BUILD_COLUMNS).write.mode("overwrite").partitionBy("split").parquet(
         build.features_path
     )
@@ -115,14 +114,14 @@ def fraud_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_train_test_split(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
     """txn_id and split: the last ceil(test_size * n) txn_ids are 'test'."""
     keys = materialize(
-        transactions(spark, data_dir).select("txn_id").distinct(), run_dir(spark, "split-keys")
+        transactions(spark, data_dir).select("txn_id").distinct(), scratch_dir(spark, "split-keys")
     )
     boundary = split_boundary(keys, "txn_id", test_size)
     return keys.select("txn_id", split_column(boundary).alias("split"))
 
 
 def _split_transactions(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
-    tx = materialize(distinct_transactions(spark, data_dir), run_dir(spark, "distinct-transactions"))
+    tx = materialize(distinct_transactions(spark, data_dir), scratch_dir(spark, "distinct-transactions"))
     boundary = split_boundary(tx.select("txn_id"), "txn_id", test_size)
     return tx.withColumn("split", split_column(boundary))
 
