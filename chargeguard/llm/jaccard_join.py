@@ -42,6 +42,8 @@ ship_with_tasks(__name__)
 FREQUENT = 500_000
 FREQUENT_FROM = 16
 COUNTED_TOGETHER = 5_000_000
+#: A sketch holds, for each of 256 parts of the hash range, whether the set has an odd number of shingles there.
+SKETCH_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,11 @@ class Similarity:
         shared = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
         return (100 + self.percent) * shared >= self.percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
+    def sketches_allow(self, a: str, b: str) -> Column:
+        """Whether the sketches leave room for a link: sets differ in at least as many shingles as sketches in bits."""
+        differ = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS))
+        return (100 + self.percent) * differ <= (100 - self.percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
 
 def frequent_shingles(docs: DataFrame, text_col: str, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, sorted, and about how many texts hold each.
@@ -141,7 +148,7 @@ def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity)
         known, counts = frequent.value
 
         def describe(texts: list[str]) -> dict[str, list]:
-            out: dict[str, list] = {c: [] for c in ("set_id", "size", "rarest", "scan")}
+            out: dict[str, list] = {c: [] for c in ("set_id", "size", "rarest", "scan", "sketch")}
             for items in shingle_sets(texts, rule.words):
                 n = np.ones(len(items), "int64")
                 if len(known):
@@ -151,13 +158,15 @@ def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity)
                 keep = np.lexsort((items, n))[: rule.prefix(len(items)) + 1] if len(items) else []
                 out["set_id"].append(set_digest(items))
                 out["size"].append(len(items))
+                odd = np.bincount((items >> np.uint64(56)).astype("int64"), minlength=64 * SKETCH_WORDS) & 1
+                out["sketch"].append(np.packbits(odd.astype("uint8")).view("int64"))
                 out["rarest"].append(items[keep].view("int64") if len(items) else [])
                 out["scan"].append(int(n[keep[:-1]].sum()) if len(items) else 0)
             return out
 
         return describe
 
-    return map_texts(docs, text_col, [id_col], prepare, "set_id long, size int, rarest array<long>, scan long")
+    return map_texts(docs, text_col, [id_col], prepare, "set_id long, size int, rarest array<long>, scan long, sketch array<long>")
 
 
 def choose_boundary(sets: DataFrame, rule: Similarity) -> int:
@@ -208,7 +217,10 @@ def similar_sets(sets: DataFrame, docs: DataFrame, text_col: str, rule: Similari
     ordered = (F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     # A similar pair passes at its first common shingle.
     pairs = shared.alias("m").where((F.col("m.set_id") != F.col("hub.set_id")) & rule.may_link("m", "hub")).select(F.col("set_id").alias("x"), F.col("hub.set_id").alias("y"))
-    pairs = materialize(pairs.select(*ordered).distinct(), f"{folder}/hub-pairs")
+    sketches = sets.select("set_id", "size", "sketch")
+    pairs = pairs.select(*ordered).distinct().join(sketches.withColumnRenamed("set_id", "a").alias("p"), "a")
+    pairs = pairs.join(sketches.withColumnRenamed("set_id", "b").alias("q"), "b").where(rule.sketches_allow("p", "q")).select("a", "b")
+    pairs = materialize(pairs, f"{folder}/hub-pairs")
     links = materialize(verified(pairs, docs, text_col, rule, f"{folder}/hub"), f"{folder}/hub-links")
     known = materialize(components(links), f"{folder}/hub-components")
     # What is left: pairs in one list of which at least one isn't in the hub's component.
@@ -220,11 +232,12 @@ def similar_sets(sets: DataFrame, docs: DataFrame, text_col: str, rule: Similari
         .withColumn("component", F.coalesce("component", "set_id"))
         .withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub_id"))
         .drop("hub_component")
+        .join(sets.select("set_id", "sketch"), "set_id")
     )
     labelled = materialize(labelled, f"{folder}/labelled")
     apart = labelled.where("apart AND set_id <> hub_id").alias("p")
     rest = labelled.where("set_id <> hub_id").alias("q")
-    open_pairs = apart.join(rest, (F.col("p.key") == F.col("q.key")) & (F.col("p.component") != F.col("q.component")) & rule.may_link("p", "q"))
+    open_pairs = apart.join(rest, (F.col("p.key") == F.col("q.key")) & (F.col("p.component") != F.col("q.component")) & rule.may_link("p", "q") & rule.sketches_allow("p", "q"))
     open_pairs = open_pairs.select(F.col("p.set_id").alias("x"), F.col("q.set_id").alias("y")).select(*ordered).distinct()
     open_pairs = materialize(open_pairs.join(pairs, ["a", "b"], "left_anti"), f"{folder}/open-pairs")
     if open_pairs.isEmpty():
@@ -239,7 +252,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), id_col: st
     rows = materialize(shingle_table(docs, id_col, text_col, rule), f"{folder}/sets")
     groups = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(id_col).alias("least_id"), F.count("*").alias("n"))
     once = rows.where("set_id IS NOT NULL").dropDuplicates(["set_id"])
-    distinct = materialize(once.select("set_id", "size", "rarest", "scan"), f"{folder}/distinct")
+    distinct = materialize(once.select("set_id", "size", "rarest", "scan", "sketch"), f"{folder}/distinct")
     nodes = similar_sets(distinct, docs, text_col, rule, folder)
     named = groups.join(nodes.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
