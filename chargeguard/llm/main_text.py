@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from chargeguard.functions.shipping import ship_with_tasks
 from chargeguard.llm.url_filters import url_host
-from chargeguard.session import table_path
+from chargeguard.session import materialize, scratch_dir, table_path
 
 ship_with_tasks(__name__)
 
@@ -40,6 +40,7 @@ ship_with_tasks(__name__)
 RUN_WORDS = 6
 LEAST_SHARE = 0.005
 PART_PAGES = 1000
+BROADCAST_HOSTS = 500_000
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -192,8 +193,12 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         F.struct(F.col(id_col).alias("id"), F.col(url_col).alias("url")).alias("page"), F.col(html_col).alias("html"), url_host(F.col(url_col)).alias("host")
     )
     large = rows.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") > PART_PAGES)
+    large = materialize(large, f"{scratch_dir(pages.sparkSession, 'main-text')}/large-hosts")
+    if large.count() <= BROADCAST_HOSTS:
+        large = F.broadcast(large)
     parts = F.coalesce(F.ceil(F.col("n") / PART_PAGES), F.lit(1))
     dealt = rows.join(large, "host", "left").select("page", "html", "host", F.pmod(F.xxhash64("page"), parts).alias("part"))
+    dealt = dealt.repartition("host", "part")  # else a host's parts could stay in one task
 
     def extract(group: pd.DataFrame) -> pd.DataFrame:
         found = list(main_texts([h or "" for h in group["html"]]))
