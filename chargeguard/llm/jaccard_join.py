@@ -42,8 +42,8 @@ ship_with_tasks(__name__)
 FREQUENT = 500_000
 FREQUENT_FROM = 16
 COUNTED_TOGETHER = 5_000_000
-#: A sketch holds, for each of 256 parts of the hash range, whether the set has an odd number of shingles there.
-SKETCH_WORDS = 4
+#: A sketch holds, for each of 512 parts of the hash range, whether the set has an odd number of shingles there.
+SKETCH_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -158,7 +158,7 @@ def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity)
                 keep = np.lexsort((items, n))[: rule.prefix(len(items)) + 1] if len(items) else []
                 out["set_id"].append(set_digest(items))
                 out["size"].append(len(items))
-                odd = np.bincount((items >> np.uint64(56)).astype("int64"), minlength=64 * SKETCH_WORDS) & 1
+                odd = np.bincount((items >> np.uint64(55)).astype("int64"), minlength=64 * SKETCH_WORDS) & 1
                 out["sketch"].append(np.packbits(odd.astype("uint8")).view("int64"))
                 out["rarest"].append(items[keep].view("int64") if len(items) else [])
                 out["scan"].append(int(n[keep[:-1]].sum()) if len(items) else 0)
