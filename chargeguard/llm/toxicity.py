@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained: one on ordinary text, one on the
-segments of toxic text that ordinary text doesn't hold.  Each window of a text
+segments that toxic text holds far more often.  Each window of a text
 is compressed with the ordinary dictionary and with both; the bytes that the
 toxic one saves are large only where the window resembles toxic text.  The
 shares of windows that save at least 1 to 5 bytes, weighed by a logistic
@@ -37,7 +37,10 @@ TOXIC_BYTES = 2_048
 #: Windows end at the first space after this many bytes, or at four times as many.
 WINDOW_BYTES = 60
 SAVED = np.arange(1, 6)
-GRAM = 5
+#: Letters of a word part; it tells toxic texts if this many have it, and this many times as often as ordinary ones.
+GRAM = 6
+LEAST_TEXTS = 8
+TIMES_AS_OFTEN = 25
 REJECT_AT = 0.7
 
 
@@ -93,14 +96,33 @@ def _grams(word: str) -> set[str]:
     return {word[i : i + GRAM] for i in range(len(word) - GRAM + 1)}
 
 
-def toxic_segments(toxic: Sequence[str], ordinary: Sequence[str]) -> list[bytes]:
-    """What recurs in toxic texts and not in ordinary ones: a sample for each eight segments of a text."""
-    known: set[str] = set()
-    for word in {w for text in ordinary for w in text.split()}:
-        known |= _grams(f" {word} ")
-    found = [{g for w in set(text.split()) for g in _grams(f" {w} ")} - known for text in toxic]
-    texts_with = Counter(g for grams in found for g in grams)
-    recurring = {g for g, n in texts_with.items() if n >= max(2, len(toxic) // 50)}
+def _gram_counts(texts: Sequence[str]) -> tuple[Counter[str], int]:
+    """How many words hold each part, and the number of all words."""
+    counts: Counter[str] = Counter()
+    words = Counter(w for text in texts for w in text.split())
+    for word, n in words.items():
+        for gram in _grams(f" {word} "):
+            counts[gram] += n
+    return counts, max(1, words.total())
+
+
+def telling_parts(toxic: Sequence[str], ordinary: Sequence[str]) -> set[str]:
+    """Word parts that toxic texts hold far more often than ordinary ones.
+
+    Neither a few uses in ordinary texts nor a small share of the toxic ones
+    rules a word part out, so those of rarer languages count as well.
+    """
+    (in_toxic, toxic_words), (in_ordinary, ordinary_words) = _gram_counts(toxic), _gram_counts(ordinary)
+    texts_with = Counter(g for text in toxic for g in set().union(*(_grams(f" {w} ") for w in set(text.split()))))
+    return {
+        g
+        for g, n in in_toxic.items()
+        if texts_with[g] >= LEAST_TEXTS and n * ordinary_words >= TIMES_AS_OFTEN * (in_ordinary[g] + 1) * toxic_words
+    }
+
+
+def toxic_segments(toxic: Sequence[str], recurring: set[str]) -> list[bytes]:
+    """The segments of toxic texts that telling parts cover: a sample for each eight of a text."""
     samples = []
     for text in toxic:
         segments = []
@@ -117,11 +139,14 @@ def fit(toxic: Sequence[str], ordinary: Sequence[str], toxic_share: float = 0.25
     """Train the dictionaries on two thirds of the texts and calibrate on the others."""
     toxic, ordinary = ([t.lower() for t in dict.fromkeys(texts)] for texts in (toxic, ordinary))
     of_toxic, of_ordinary = toxic[: -(-len(toxic) * 2 // 3)], ordinary[: -(-len(ordinary) * 2 // 3)]
-    segments = toxic_segments(of_toxic, of_ordinary)
+    telling = telling_parts(of_toxic, of_ordinary)
+    segments = toxic_segments(of_toxic, telling)
     held_out = [(t, 1) for t in toxic[len(of_toxic) :]] + [(t, 0) for t in ordinary[len(of_ordinary) :]]
     if not segments or len({y for _, y in held_out}) < 2:
         return ToxicityModel(b"", b"", np.zeros(6))
-    parts = [t[i : i + 400].encode("utf-8", "replace") for t in of_ordinary for i in range(0, min(len(t), 4000), 400)]
+    # The ordinary dictionary would hide telling words that ordinary texts use now and then.
+    plain = (" ".join(w for w in text.split() if telling.isdisjoint(_grams(f" {w} "))) for text in of_ordinary)
+    parts = [t[i : i + 400].encode("utf-8", "replace") for t in plain for i in range(0, min(len(t), 4000), 400)]
     model = ToxicityModel(train_dictionary(parts, ORDINARY_BYTES), train_dictionary(segments, TOXIC_BYTES), np.zeros(6))
     measure = savings(model.ordinary, model.toxic)
     x = np.array([[*measure(t), 1.0] for t, _ in held_out])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from chargeguard.llm.toxicity import document_toxicity, score_documents
+from chargeguard.llm.toxicity import document_toxicity, score_documents, telling_parts
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, score string, lang string"
@@ -43,12 +43,25 @@ def test_nothing_to_learn_from(spark):
     assert score_documents(docs.limit(0), spark.createDataFrame(labels, none.schema)).count() == 0
 
 
+def test_word_parts_of_rarer_languages():
+    """Invented slurs: one is in few of the toxic texts, and once in an ordinary one."""
+    toxic = ["the grumblax went"] * 1000 + ["der schnorfling ginge"] * 12
+    ordinary = ["the cat went out", "der hund ginge aus"] * 3000 + ["der schnorfling ginge"]
+    found = telling_parts(toxic, ordinary)
+    assert {"grumbl", "schnor"} <= found and not found & {" went ", " ginge", "ginge "}
+
+
 def test_held_out_documents(spark):
-    """English only: the other languages have too few labels in this table to learn from."""
+    """Spanish is left out: this table has 21 toxic texts of it to learn from, too few for its words."""
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    english = spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'en'").select("doc_id")
-    held = document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").join(english, "doc_id").collect()
-    caught = sum(r.predicted for r in held if r.toxic) / sum(r.toxic for r in held)
-    wrong = sum(r.predicted for r in held if not r.toxic) / sum(not r.toxic for r in held)
-    assert caught > 0.8 and wrong < 0.01
+    langs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    held = document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").join(langs, "doc_id").collect()
+
+    def share(lang: str, toxic: int) -> float:
+        rejected = [r.predicted for r in held if r.lang == lang and r.toxic == toxic]
+        return sum(rejected) / len(rejected)
+
+    shares = {lang: (share(lang, 1), share(lang, 0)) for lang in ("en", "fr", "de")}
+    assert shares["en"][0] > 0.8 and shares["en"][1] < 0.01, shares
+    assert all(caught > 0.3 and wrong < 0.05 for caught, wrong in shares.values()), shares
