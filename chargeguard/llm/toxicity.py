@@ -14,6 +14,7 @@ labelled texts of both kinds every score is 0; empty tables give empty results.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -29,9 +30,11 @@ from chargeguard.session import table_path
 
 ship_with_tasks(__name__)
 
-#: Labelled rows of each class that the model is fitted on, and characters of each.
+#: Labelled rows of each class that the model is fitted on.
 TRAINING_ROWS = 3000
-TRAINING_CHARS = 20_000
+#: Characters of a sample for the ordinary dictionary, and samples of one text at most.
+SAMPLE_CHARS = 400
+TEXT_SAMPLES = 10
 ORDINARY_BYTES = 220_000
 TOXIC_BYTES = 2_048
 #: Windows end at the first space after this many bytes, or at four times as many.
@@ -66,6 +69,13 @@ def train_dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
+def spread_samples(text: str) -> list[bytes]:
+    """Samples from all over a text, picked by hash if it has too many."""
+    parts = [text[i : i + SAMPLE_CHARS].encode("utf-8", "replace") for i in range(0, len(text), SAMPLE_CHARS)]
+    picked = sorted(range(len(parts)), key=lambda i: (zlib.crc32(parts[i]), i))[:TEXT_SAMPLES]
+    return [parts[i] for i in sorted(picked)]
+
+
 def savings(ordinary: bytes, toxic: bytes) -> Callable[[str], np.ndarray]:
     """A function from a text to its shares of windows by bytes that the toxic dictionary saves."""
     params = zstandard.ZstdCompressionParameters(
@@ -146,7 +156,7 @@ def fit(toxic: Sequence[str], ordinary: Sequence[str], toxic_share: float = 0.25
         return ToxicityModel(b"", b"", np.zeros(6))
     # The ordinary dictionary would hide telling words that ordinary texts use now and then.
     plain = (" ".join(w for w in text.split() if telling.isdisjoint(_grams(f" {w} "))) for text in of_ordinary)
-    parts = [t[i : i + 400].encode("utf-8", "replace") for t in plain for i in range(0, min(len(t), 4000), 400)]
+    parts = [part for text in plain for part in spread_samples(text)]
     model = ToxicityModel(train_dictionary(parts, ORDINARY_BYTES), train_dictionary(segments, TOXIC_BYTES), np.zeros(6))
     measure = savings(model.ordinary, model.toxic)
     x = np.array([[*measure(t), 1.0] for t, _ in held_out])
@@ -176,7 +186,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     one = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = [one.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for label in (0, 1)]
     texts = (
-        docs.select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text"))
+        docs.select("doc_id", "text")
         .where("text is not null")
         .join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
         .select("text", "toxic", F.xxhash64("doc_id").alias("order"))

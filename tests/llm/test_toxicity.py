@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from chargeguard.llm.toxicity import document_toxicity, score_documents, telling_parts
+from chargeguard.llm.toxicity import document_toxicity, fit_on_labels, score_documents, spread_samples, telling_parts
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, score string, lang string"
@@ -65,3 +65,18 @@ def test_held_out_documents(spark):
     shares = {lang: (share(lang, 1), share(lang, 0)) for lang in ("en", "fr", "de")}
     assert shares["en"][0] > 0.8 and shares["en"][1] < 0.01, shares
     assert all(caught > 0.3 and wrong < 0.05 for caught, wrong in shares.values()), shares
+
+
+def test_samples_come_from_the_whole_text():
+    text = "".join(f"{i:06d} " for i in range(20_000))
+    starts = [text.index(part.decode()) for part in spread_samples(text)]
+    assert len(starts) == 10 and starts == sorted(starts) and starts[-1] > 70_000
+    assert b"".join(spread_samples(text[:3000])).decode() == text[:3000]
+
+
+def test_toxic_end_of_a_long_text_is_learnt_from(spark):
+    """An invented slur that stands only behind 30,000 characters of toxic texts."""
+    rows = [(i, "the cat went out " * 1800 + ("grumblax " * 30 if i % 2 else "")) for i in range(90)]
+    rows = [(i, f"{i} {text}") for i, text in rows]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    assert b"grumblax" in fit_on_labels(docs, labels).toxic
