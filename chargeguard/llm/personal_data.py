@@ -121,35 +121,43 @@ def lattice(text: str, start: int, end: int) -> tuple[int, list[tuple[int, int,
     words = [m.span() for m in WORD.finditer(text, start, end)]
     segments, features = [], []
     for i, (a, _) in enumerate(words):
-        before = text[max(0, a - 30) : a]
+        before, spelled = text[max(0, a - 30) : a], -1
         for j in range(i + 1, min(len(words), i + LONGEST) + 1):
             raw = text[a : words[j - 1][1]]
             core = raw.strip(AROUND)
             if core and HOT.search(core):
                 at = a + raw.index(core)
+                known = segment_features(core, before)
+                if known[2]:  # a spelled-out address goes on as long as it can
+                    if spelled >= 0:
+                        del segments[spelled], features[spelled]
+                    spelled = len(segments)
                 segments.append((i, j, at, at + len(core)))
-                features.append(segment_features(core, before))
+                features.append(known)
     return len(words), segments, np.array(features).reshape(len(segments), -1)
 
 
-def regions(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of a text in which segments can lie: hot words with their neighbours."""
-    start = end = -1
+def regions(text: str) -> list[tuple[int, int]]:
+    """Parts of a text in which segments can lie: hot words with their neighbours, in whole words."""
+    found: list[tuple[int, int]] = []
+    spelled_end = 0
     for m in HOT.finditer(text):
-        if m.start() < end:
+        spelled = m[0].isalpha()
+        if m.start() < (spelled_end if spelled else found[-1][1] if found else 0):
             continue
-        reach = 60 if m[0].isalpha() else 0  # a spelled-out sign has its words on both sides
+        reach = 60 if spelled else 0  # a spelled-out sign has its words on both sides
         a = max(text.rfind(" ", 0, max(0, m.start() - reach)), text.rfind("\n", 0, max(0, m.start() - reach))) + 1
-        stop = WORD.match(text, m.start())
-        b = min(len(text), stop.end() + reach)
-        if start >= 0 and a <= end + 2:
-            end = max(end, b)
-        else:
-            if start >= 0:
-                yield start, end
-            start, end = a, b
-    if start >= 0:
-        yield start, end
+        stop = WORD.match(text, m.start()).end()
+        if spelled:
+            spelled_end = stop
+        b = min(len(text), stop + reach)
+        last = WORD.match(text, b)
+        b = last.end() if last else b
+        while found and a <= found[-1][1] + 2:
+            before = found.pop()
+            a, b = min(a, before[0]), max(b, before[1])
+        found.append((a, b))
+    return found
 
 
 def best_segments(n: int, segments: list, scores: np.ndarray) -> list[tuple[int, int]]:

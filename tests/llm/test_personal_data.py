@@ -57,6 +57,15 @@ def test_held_out_sentences(weights):
     assert sum(field_spans(text, weights) == spans for text, spans in sentences) > 0.97 * len(sentences)
 
 
+@pytest.mark.parametrize("before", ["", "since 1999 ", "in 7 days or 12 weeks ", "the dot is on a long line of other words, so "])
+@pytest.mark.parametrize("address", ["bob at host1 dot com", "ann (at) 4 dot host22 dot org", "eve9 at 3com dot example dot net", "joe [at] site [dot] com"])
+def test_spelled_addresses_near_digits(weights, before, address):
+    """The addresses are invented."""
+    text = f"{before}mail {address} today"
+    start = text.index(address)
+    assert ("spelled_email", start, start + len(address)) in field_spans(text, weights)
+
+
 @settings(max_examples=200)
 @given(st.integers(1, 5), st.data())
 def test_best_path_beats_all_others(n, data):
