@@ -198,10 +198,13 @@ def tokenize_pieces(
     """Per piece of a document: id, piece, start, length, ids_crc32.
 
     Longer documents are cut so that all pieces but the first are full.  The
-    tokenizer file is read here and broadcast.
+    tokenizer file is read here and broadcast.  Its added tokens, such as end
+    markers, are one id each wherever a text holds them.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(json.load(file)["model"]["vocab"])
+        content = json.load(file)
+    added = {token["content"]: token["id"] for token in content.get("added_tokens") or []}
+    vocabulary = docs.sparkSession.sparkContext.broadcast(content["model"]["vocab"])
 
     def prepare():
         import tiktoken
@@ -210,15 +213,15 @@ def tokenize_pieces(
         ranks = {
             bytes(byte[c] for c in piece): i for piece, i in vocabulary.value.items() if all(c in byte for c in piece)
         }
-        special = {i for piece, i in vocabulary.value.items() if piece.startswith("<|") and piece.endswith("|>")}
+        own = set(added.values())
         encoding = tiktoken.Encoding(
-            "bytes", pat_str=SPLIT, mergeable_ranks={b: i for b, i in ranks.items() if i not in special}, special_tokens={}
+            "bytes", pat_str=SPLIT, mergeable_ranks={b: i for b, i in ranks.items() if i not in own}, special_tokens=added
         )
 
         def pieces(texts: list[str]) -> dict[str, list]:
             n_ids, crcs = [], []
             for text in texts:
-                ids = np.append(np.array(encoding.encode_ordinary(text), "<u4"), np.uint32(END_ID))
+                ids = np.append(np.array(encoding.encode(text, allowed_special="all"), "<u4"), np.uint32(END_ID))
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 n_ids.append(len(ids))

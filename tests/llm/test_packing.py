@@ -54,10 +54,9 @@ def test_ids_and_places(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     random.seed(4)
     texts = ["".join(random.choices("theing  \n\t.,'s9½É漢€\x1c　²Ⅷ", k=random.randint(1, 600))) for _ in range(60)]
-    texts += ["", None, "a <|endoftext|> b", "word " * 9000, "x" * 20_000, "same", "same", "don't  stop\r\n\r\n now "]
+    texts += ["", None, "a <|endoftext|> b", "<|endoftext|><|endoftext|>  \n<|endoftext|", " x  <|endoftext|>" * 3000, "word " * 9000, "x" * 20_000, "same", "same", "don't  stop\r\n\r\n now "]
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], "doc_id long, text string, row string, piece int")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     sequences, found = defaultdict(list), defaultdict(list)
     for r in pack(docs.repartition(3), path).collect():
         found[r.doc_id].append(r)
