@@ -29,6 +29,12 @@ ship_with_tasks(__name__)
 #: A line with one of these may start a notice.
 CUES = ("licens", "licence", "copyright", "rights reserved", "permission is hereby granted", "permission to use", "redistribution and use", "public domain", "spdx-")
 
+#: Openings of notices that name their licence only on a later line, and a word that each needs.
+OPENINGS = {
+    "redistribute": re.compile(r"free\W+software\W+you\W+can\W+redistribute\W+it"),
+    "mozilla": re.compile(r"source\W+code\W+form\W+is\W+subject"),
+}
+
 #: Words that may differ between a short notice and its template.
 NEUTRAL = set(
     "a all an and are at available code content contents data distributed document file files for image images in is it its license licence "
@@ -58,15 +64,49 @@ LONG_NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+GNU_KINDS = (("GPL", "General"), ("LGPL", "Lesser General"), ("AGPL", "Affero General"))
+GNU_VERSIONS = ("2", "2.1", "3")
+#: Words that tell one licence from another, so they never may differ.
+NAMES = {"affero", "general", "gnu", "lesser", "library", "mozilla"}
+_GNU_NAME = "gnu (?:(?:lesser|library|affero) )?general public license"
+#: What usually follows the terms in a file header, with any line breaks and comment signs between words.
+GNU_REST = re.compile(
+    (
+        "(?: or at your option any later version)?"
+        "(?:(?: [a-z0-9]+){1,6}? distributed in the hope that it will be useful but without any warranty without even the implied "
+        "warranty of merchantability or fitness for a particular purpose)?"
+        f"(?: see the {_GNU_NAME} for more details)?"
+        f"(?: you should have received a copy of the {_GNU_NAME} along with(?: [a-z0-9]+){{1,4}}?"
+        "(?= if not|[.]|$))?"
+        "(?: if not(?: see https? (?:www )?gnu org licenses| write to the free software foundation(?: inc)?))?"
+    ).replace(" ", r"\W++"),
+    re.I,
+)
+
+
+def file_headers() -> list[tuple[str, str]]:
+    """(licence, notice) as the GNU licences and the Mozilla one want them at the top of source files."""
+    out = []
+    for short, kind, versions in [*((*k, GNU_VERSIONS) for k in GNU_KINDS), ("LGPL", "Library General", ("2",))]:
+        opening = f"is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+        for version in versions:
+            out.append((f"{short}-{version}", f"{opening} as published by the Free Software Foundation, either version {version} of the License"))
+            out.append((f"{short}-{version}", f"{opening} version {version} as published by the Free Software Foundation"))
+    mozilla = (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at"
+    )
+    return out + [("MPL-2.0", f"{mozilla} {scheme}://mozilla.org/MPL/2.0/.") for scheme in ("http", "https")]
+
 
 def templates() -> list[tuple[str, str]]:
-    """(licence, notice): the long notices, and short ones by rule."""
-    out = list(LONG_NOTICES.items())
+    """(licence, notice): the long notices, file headers, and short ones by rule."""
+    out = [*LONG_NOTICES.items(), *file_headers()]
     named = {"MIT": "MIT License", "ISC": "ISC License", "MPL-2.0": "Mozilla Public License, Version 2.0", "Apache-2.0": "Apache License, Version 2.0"}
     for clauses in (2, 3):
         named[f"BSD-{clauses}-Clause"] = f"BSD {clauses}-Clause License"
-    for short, kind in (("GPL", "General"), ("LGPL", "Lesser General"), ("AGPL", "Affero General")):
-        for version in ("2", "2.1", "3"):
+    for short, kind in GNU_KINDS:
+        for version in GNU_VERSIONS:
             named[f"{short}-{version}"] = f"GNU {kind} Public License, version {version}"
     for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
         for version in ("2.0", "3.0", "4.0"):
@@ -91,7 +131,7 @@ def same_wording(template: list[str], block: list[str]) -> int:
         if m:
             a, b = m.a + m.size, m.b + m.size
     telling = [w for w in different if w not in NEUTRAL]
-    spared = len(template) // 20 if not any(c.isdigit() for w in telling for c in w) else 0
+    spared = len(template) // 20 if not any(w in NAMES or c.isdigit() for w in telling for c in w) else 0
     return b if len(telling) <= spared else 0
 
 
@@ -136,8 +176,9 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 lower, found, free = text.lower(), [], 0
                 if len(lower) != len(text):  # some letters grow in lower case
                     lower = "".join(c if len(c.lower()) != 1 else c.lower() for c in text)
-                hits = sorted({m.start() for cue in CUES if cue in lower for m in re.finditer(cue, lower)})
-                for hit in hits:
+                hits = {m.start() for cue in CUES if cue in lower for m in re.finditer(cue, lower)}
+                hits |= {m.start() for word, opening in OPENINGS.items() if word in lower for m in opening.finditer(lower)}
+                for hit in sorted(hits):
                     if hit < free:
                         continue
                     # The notice starts with the line or, in a long line, with the sentence.
@@ -149,6 +190,8 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                             seen.clear()
                         seen[block] = read(block)
                     licence, length, saved = seen[block]
+                    if "GPL" in licence:
+                        length = GNU_REST.match(text, start + length).end() - start
                     free = max(start + length, hit + 1)
                     found.append({"licence": licence, "start": start, "end": start + length, "saved": saved})
                 rows.append(found)
