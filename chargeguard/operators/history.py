@@ -26,7 +26,8 @@ state at the end of the previous chunks: last row, counts and amount moments,
 per card and per card-merchant pair.  That state comes from a small
 aggregate of the hot rows, accumulated over the chunks with a window on the
 chunk summary, and is joined back on ``(card, chunk)`` and, for pairs, the
-merchant.
+merchant.  The state that earlier rows left behind, where only later ones are
+given, joins in the same way.
 """
 
 from __future__ import annotations
@@ -54,6 +55,10 @@ FEATURE_COLUMNS = [
     "distance_between_transactions_by_merchant",
 ]
 
+# What a row leaves behind for the pair's next rows, and the mean and deviation
+# that its own amount was compared with.
+STATE_COLUMNS = ["amount_n", "amount_mean", "amount_m2", "amount_min", "amount_max", "baseline_mean", "baseline_std"]
+
 # A card with more rows than this is split into txn_id-range chunks.
 DEFAULT_CHUNK_ROWS = 4_000_000
 # The hot-card table is broadcast when it has at most this many rows.  It has
@@ -217,11 +222,72 @@ def _carry(dedup_hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     return card_carry, pair_carry
 
 
+def state_after(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the last of each card's, and of each pair's, ``rows`` leaves behind.
+
+    ``rows`` have running counts and the state columns."""
+    last = F.max_by(F.struct(*rows.columns), F.col(ORDER)).alias("_last")
+    place = F.struct("_last.timestamp", "_last.latitude", "_last.longitude")
+    known = rows.filter(F.col(CARD).isNotNull())
+    by_card = known.groupBy(CARD).agg(last).select(
+        CARD, place.alias("e_c_prev"), F.col("_last.num_transactions_by_cc").alias("e_c_before")
+    )
+    by_pair = known.filter(F.col(MERCHANT).isNotNull()).groupBy(CARD, MERCHANT).agg(last).select(
+        CARD,
+        MERCHANT,
+        place.alias("e_p_prev"),
+        F.col("_last.times_using_same_merchant").alias("e_p_before"),
+        *[F.col(f"_last.amount_{c}").alias(f"e_p_{c}") for c in ("n", "mean", "m2", "min", "max")],
+    )
+    return by_card, by_pair
+
+
+def _join_earlier(df: DataFrame, earlier: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Add the state left by earlier rows to what earlier chunks carry in."""
+    by_card, by_pair = earlier
+    joined = df.join(by_card, CARD, "left").join(by_pair, [CARD, MERCHANT], "left")
+    n, mean, m2 = _combine(*[F.col(f"{side}p_{c}") for side in ("e_", "") for c in ("n", "mean", "m2")])
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.col(f"e_{c}"), F.lit(0)) + F.coalesce(F.col(c), F.lit(0))
+
+    carried = {
+        "c_prev": F.coalesce("c_prev", "e_c_prev"),
+        "c_before": total("c_before"),
+        "p_prev": F.coalesce("p_prev", "e_p_prev"),
+        "p_before": total("p_before"),
+        "p_n": n,
+        "p_mean": mean,
+        "p_m2": m2,
+        "p_min": F.least("e_p_min", "p_min"),
+        "p_max": F.greatest("e_p_max", "p_max"),
+    }
+    others = [c for c in df.columns if c not in carried]
+    return joined.select(*others, *[value.alias(c) for c, value in carried.items()])
+
+
+#: What earlier chunks carry in where no card has several.
+_NO_CARRY = {
+    "c_prev": "struct<timestamp: bigint, latitude: double, longitude: double>",
+    "c_before": "long",
+    "c_total": "long",
+    "p_prev": "struct<timestamp: bigint, latitude: double, longitude: double>",
+    "p_before": "long",
+    "p_n": "long",
+    "p_mean": "double",
+    "p_m2": "double",
+    "p_min": "double",
+    "p_max": "double",
+}
+
+
 def history_features(
     transactions: DataFrame,
     k: float = 2.0,
     running_count: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    earlier: tuple[DataFrame, DataFrame] | None = None,
+    with_state: bool = False,
 ) -> DataFrame:
     """One row per distinct ``txn_id`` with the input columns and the nine
     history features.
@@ -230,8 +296,12 @@ def history_features(
     NULL); replays (rows repeating a ``txn_id``) may be present and count
     once.  ``k`` is the multiplier of the abnormal-amount flag.
     ``running_count`` gives the leak-free running count instead of the card's
-    total in ``num_transactions_by_cc``.
+    total in ``num_transactions_by_cc``.  ``earlier`` is the state that earlier
+    rows left (see :func:`state_after`), so that they need not be given again;
+    it goes with running counts.  ``with_state`` adds the state columns.
     """
+    if earlier is not None and not running_count:
+        raise ValueError("totals need all rows of a card")
     rows = transactions.select(*TRANSACTION_COLUMNS)
     known = rows.filter(F.col(CARD).isNotNull())
     chunked, hot = chunk_by_card(known, chunk_rows)
@@ -283,19 +353,28 @@ def history_features(
     )
 
     if hot is None:
-        feats = _finish(local, None, k, running_count)
+        carried = local
+        if earlier is not None:
+            none = [F.lit(None).cast(t).alias(c) for c, t in _NO_CARRY.items()]
+            carried = _join_earlier(local.select("*", *none), earlier)
+        feats = _finish(carried, earlier is not None, k, running_count, with_state)
     else:
         # Only hot cards' rows feed the carry; the filter reaches the scan side,
         # so this branch reads the pruned columns and shuffles hot rows only.
         by_card_chunk, by_pair_chunk = _carry(dedup.filter(F.col("_hot")))
         carried = local.join(by_card_chunk, [CARD, "_chunk"], "left").join(by_pair_chunk, [CARD, MERCHANT, "_chunk"], "left")
-        feats = _finish(carried, True, k, running_count)
+        if earlier is not None:
+            carried = _join_earlier(carried, earlier)
+        feats = _finish(carried, True, k, running_count, with_state)
 
     # Rows without a card have no history: NULL features, 0 flag and distances.
     unknown = (
         rows.filter(F.col(CARD).isNull())
         .dropDuplicates([ORDER])
-        .select(*TRANSACTION_COLUMNS, *[_no_history(name).alias(name) for name in FEATURE_COLUMNS])
+        .select(
+            *TRANSACTION_COLUMNS,
+            *[_no_history(name).alias(name) for name in FEATURE_COLUMNS + (STATE_COLUMNS if with_state else [])],
+        )
     )
     return feats.unionByName(unknown)
 
@@ -305,12 +384,12 @@ def _no_history(name: str) -> Column:
         return F.lit(0).cast("int")
     if name.startswith("distance"):
         return F.lit(0.0)
-    if name in ("times_using_same_merchant", "num_transactions_by_cc"):
+    if name in ("times_using_same_merchant", "num_transactions_by_cc", "amount_n"):
         return F.lit(None).cast("long")
     return F.lit(None).cast("double")
 
 
-def _finish(df: DataFrame, with_carry: bool | None, k: float, running_count: bool) -> DataFrame:
+def _finish(df: DataFrame, with_carry: bool, k: float, running_count: bool, with_state: bool) -> DataFrame:
     """Combine in-chunk window values with the carried state."""
     has_m = F.col(MERCHANT).isNotNull()
     if with_carry:
@@ -336,11 +415,8 @@ def _finish(df: DataFrame, with_carry: bool | None, k: float, running_count: boo
             F.col("p_n"), F.col("p_mean"), F.col("p_m2"), F.col("_n_prev"), F.col("_mean_prev"), F.col("_m2_prev")
         )
         carried = F.coalesce(F.col("p_n"), F.lit(0)) > 0
-        run_mean = _within(
-            F.when(n_c > 0, mean_c),
-            F.least(F.col("p_min"), F.col("_min_cum")),
-            F.greatest(F.col("p_max"), F.col("_max_cum")),
-        )
+        least, most = F.least(F.col("p_min"), F.col("_min_cum")), F.greatest(F.col("p_max"), F.col("_max_cum"))
+        run_mean = _within(F.when(n_c > 0, mean_c), least, most)
         run_std = F.when(carried, _sample_std(n_c, m2_c)).otherwise(F.col("_std_cum"))
         prev_mean = _within(
             mean_p, F.least(F.col("p_min"), F.col("_min_prev")), F.greatest(F.col("p_max"), F.col("_max_prev"))
@@ -355,6 +431,7 @@ def _finish(df: DataFrame, with_carry: bool | None, k: float, running_count: boo
         pts_m, plat_m, plon_m = F.col("_pts_m"), F.col("_plat_m"), F.col("_plon_m")
         has_prev_m = F.col("_rn_m") > 1
         before_m = F.lit(0)
+        n_c, m2_c, least, most = F.col("_n_cum"), F.col("_m2_cum"), F.col("_min_cum"), F.col("_max_cum")
         run_mean = _within(F.col("_mean_cum"), F.col("_min_cum"), F.col("_max_cum"))
         run_std = F.col("_std_cum")
         prev_mean = _within(F.col("_mean_prev"), F.col("_min_prev"), F.col("_max_prev"))
@@ -373,6 +450,8 @@ def _finish(df: DataFrame, with_carry: bool | None, k: float, running_count: boo
         & (F.col("Amount") > prev_mean + F.lit(k) * prev_std)
     )
     count_col = (F.col("_rn_c") + before_c) if running_count else total
+    compared = has_m & (prev_n >= 2)
+    state = [n_c.cast("long"), run_mean, m2_c, least, most, F.when(compared, prev_mean), F.when(compared, prev_std)]
     return df.select(
         *TRANSACTION_COLUMNS,
         (F.col("timestamp") - pts_c).cast("double").alias("time_between_transactions"),
@@ -388,4 +467,5 @@ def _finish(df: DataFrame, with_carry: bool | None, k: float, running_count: boo
         F.when(has_m, distance(has_prev_m, plat_m, plon_m))
         .otherwise(F.lit(0.0))
         .alias("distance_between_transactions_by_merchant"),
+        *([F.when(has_m, c).alias(name) for name, c in zip(STATE_COLUMNS, state)] if with_state else []),
     )

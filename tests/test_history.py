@@ -12,7 +12,7 @@ from chargeguard.functions.geodesic import vincenty_km
 from chargeguard.operators.history import history_features
 from chargeguard.plans.features import CARD_HISTORY_FEATURES_SQL, transactions
 from chargeguard.sources.transactions import TRANSACTION_SCHEMA
-from chargeguard.streaming.jobs import history_stream
+from chargeguard.streaming.jobs import history_stream, read_alerts
 from conftest import assert_frames_match, data_dir, duck
 
 
@@ -117,6 +117,4 @@ def test_equal_amounts_are_never_abnormal(spark, tmp_path, amount):
     table.write.parquet(str(tmp_path / "in"))
     streamed = history_stream(spark, str(tmp_path / "in"), str(tmp_path / "out")).orderBy("txn_id").toPandas()
     assert streamed["is_anormal_amount"].tolist() == want
-    alerts = history_stream(spark, str(tmp_path / "in"), str(tmp_path / "alerts"), alerts_only=True)
-    assert [r["txn_id"] for r in alerts.collect()] == [20]
-    assert spark.read.parquet(str(tmp_path / "alerts" / "table")).count() == 1
+    assert [r["txn_id"] for r in read_alerts(spark, str(tmp_path / "out" / "alerts")).collect()] == [20]
