@@ -78,12 +78,12 @@ def first_accepting_cut(score: Column, bins: int) -> Column:
     return F.when(score.isNull(), F.lit(-1).cast("long")).otherwise(up)
 
 
-def cut_table(population: DataFrame, bins: int = 20, by: list[str] | None = None) -> DataFrame:
-    """The cut table of ``population`` (score, Class, Amount[, by...]), one row
-    per (by..., cut), cuts descending."""
+def score_histogram(population: DataFrame, bins: int = 20, by: list[str] | None = None) -> DataFrame:
+    """Counts and amounts of ``population`` (score, Class, Amount[, by...]) per
+    first accepting cut, ``_i``.  Histograms of parts add up to that of the whole."""
     by = list(by or [])
     fraud = F.col("Class") == 1
-    agg = (
+    return (
         population.withColumn("_i", first_accepting_cut(F.col("score"), bins))
         .groupBy(*by, "_i")
         .agg(
@@ -94,6 +94,21 @@ def cut_table(population: DataFrame, bins: int = 20, by: list[str] | None = None
             F.coalesce(F.sum(F.when(fraud, F.col("Amount"))), F.lit(0.0)).alias("_amt"),
         )
     )
+
+
+#: What a histogram counts.
+HISTOGRAM_COLUMNS = ["_n", "_f", "_k", "_c", "_amt"]
+
+
+def cut_table(population: DataFrame, bins: int = 20, by: list[str] | None = None) -> DataFrame:
+    """The cut table of ``population`` (score, Class, Amount[, by...]), one row
+    per (by..., cut), cuts descending."""
+    return cut_table_of(score_histogram(population, bins, by), bins, by)
+
+
+def cut_table_of(agg: DataFrame, bins: int = 20, by: list[str] | None = None) -> DataFrame:
+    """The cut table of the population behind a score histogram."""
+    by = list(by or [])
     scored = F.col("_i") >= 0
     totals = agg.groupBy(*by).agg(
         F.sum("_n").alias("_pop"),
@@ -169,6 +184,13 @@ def operating_threshold_within_limit(table: DataFrame, limit: float = 0.012) ->
     return kept.orderBy(*_chosen_order("acceptance_rate")).limit(1)
 
 
+def cuts_within_limit(table: DataFrame, limit: float, by: list[str]) -> DataFrame:
+    """:func:`operating_threshold_within_limit` of each group; groups without such a cut are left out."""
+    kept = table.filter(F.col("chargeback_rate") <= limit)
+    best = Window.partitionBy(*by).orderBy(*_chosen_order("acceptance_rate"))
+    return kept.withColumn("_rank", F.row_number().over(best)).filter("_rank = 1").drop("_rank")
+
+
 def mark_chosen(table: DataFrame, fraud_limit: float = 0.012, by: list[str] | None = None) -> DataFrame:
     """Add ``chosen``: true on the operating-threshold row of each group."""
     by = list(by or [])

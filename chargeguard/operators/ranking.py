@@ -167,7 +167,8 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] |
         place = F.lit(float(p)) * (F.col("_total") - 1)
         part = place - F.floor(place)
         lo, hi = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
-        values.append(F.when(part == 0, lo).otherwise((1 - part) * lo + part * hi))
+        # Between equal values, rounding must not give another one.
+        values.append(F.when((part == 0) | (lo == hi), lo).otherwise((1 - part) * lo + part * hi))
     return ends.select(*by, F.array(*values).alias("quantiles"))
 
 

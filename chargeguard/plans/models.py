@@ -147,6 +147,17 @@ def _final(data: ModelData, model_type: str = CHOSEN_MODEL, params: dict | None
     return loaded, path
 
 
+def final_model(data: ModelData) -> PipelineModel:
+    """The chosen model, fitted on all train rows, saved and loaded again."""
+    return _final(data)[0]
+
+
+def save_final_model(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Fit the chosen model on all train rows; returns where it and the merchant encoding are saved."""
+    data = ModelData(spark, data_dir)
+    return _final(data)[1], data.build.encoding_path
+
+
 def final_fit_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's input feature names, in input order."""
     data = ModelData(spark, data_dir)

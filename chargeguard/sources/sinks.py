@@ -5,6 +5,8 @@ Paths are chosen by the caller; every writer overwrites.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,10 +49,11 @@ def read_csv_with_index(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def write_json_object(entries: DataFrame, key: str, value: str, path: str) -> None:
-    """Write ``entries`` as one JSON object ``{key: value, ...}`` to ``path``.
+    """Write ``entries`` as one JSON object ``{key: value, ...}`` to the file ``path``.
 
     Entries are written in key order as lines of one text file, streamed by
-    a single writer task, so no task holds them all in memory."""
+    a single writer task, so no task holds them all in memory.  The file then
+    takes its place at once: a write that stops earlier leaves the old one."""
     spark = entries.sparkSession
     pair = F.to_json(F.create_map(F.col(key), F.col(value)))
     body = F.expr("substring(_kv, 2, length(_kv) - 2)")
@@ -64,14 +67,23 @@ def write_json_object(entries: DataFrame, key: str, value: str, path: str) -> No
         F.when(F.col("_k") == F.lit(first_key), body).otherwise(F.concat(F.lit(","), body)).alias("value"),
     )
     edges = spark.createDataFrame([(0, None, "{"), (2, None, "}")], "_part int, _k string, value string")
-    (
-        items.unionByName(edges)
-        .repartition(1)
-        .sortWithinPartitions("_part", "_k")
-        .select("value")
-        .write.mode("overwrite")
-        .text(path)
-    )
+    folder = f"{path}-{uuid.uuid4().hex[:12]}"
+    items.unionByName(edges).repartition(1).sortWithinPartitions("_part", "_k").select("value").write.text(folder)
+    _move_only_file(spark, folder, path)
+
+
+def _move_only_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Move the one part file of ``folder`` to ``path``, in place of a file there, and remove the folder."""
+    context = spark.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(folder), hadoop.Path(path)
+    fs = source.getFileSystem(conf)
+    (part,) = [f.getPath() for f in fs.listStatus(source) if f.getPath().getName().startswith("part-")]
+    rename = getattr(hadoop, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(part, fs.makeQualified(target), options)
+    fs.delete(source, True)
 
 
 def read_json_object(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:

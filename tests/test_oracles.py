@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from chargeguard.plans import build, features, ingest, profiles, quality, requests, scores, streams
+from chargeguard.plans import build, deliveries, features, ingest, profiles, quality, requests, scores, streams
 from conftest import assert_frames_match, data_dir, duck
 
 CASES = [
@@ -59,6 +59,7 @@ CASES = [
     (streams, "stream_cut_table", ["model_name", "cut"]),
     (streams, "card_state_upsert", ["credit_card_number", "merchant"]),
     (streams, "incremental_feature_append", ["txn_id"]),
+    (deliveries, "delivery_backfill", ["txn_id"]),
 ]
 
 

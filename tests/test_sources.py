@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,12 +72,13 @@ def test_json_object_round_trip(spark, tmp_path):
     write_json_object(enc, "merchant", "woe", path)
     write_json_object(enc, "merchant", "woe", path)  # writing again replaces the file
     back = {r["merchant"]: r["woe"] for r in read_json_object(spark, path, "merchant", "woe").collect()}
-    assert back == {"b": 1.25, "a": -0.5, "é": 3e-9}
+    with open(path, encoding="utf-8") as file:
+        assert back == json.load(file) == {"b": 1.25, "a": -0.5, "é": 3e-9}
+    assert [f for f in os.listdir(tmp_path) if not f.startswith(".")] == ["woe.json"]
 
 
 def test_written_files_have_the_expected_shape(spark, tmp_path):
     import glob
-    import json
 
     from conftest import data_dir
 
@@ -91,9 +94,8 @@ def test_written_files_have_the_expected_shape(spark, tmp_path):
 
     path = str(tmp_path / "woe.json")
     build.woe_encoding_export(spark, d, path=path)
-    texts = [open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{path}/part-*"))]
-    body = "".join(texts)
-    obj = json.loads(body)
+    with open(path, encoding="utf-8") as fh:
+        obj = json.load(fh)
     fitted = {r["merchant"]: r["woe"] for r in build.woe_fit(spark, d).collect()}
     assert isinstance(obj, dict) and obj.keys() == fitted.keys()
     assert all(abs(obj[k] - fitted[k]) < 1e-12 for k in obj)

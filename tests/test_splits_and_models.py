@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from chargeguard.operators.encoding import fit_woe
-from chargeguard.operators.smote import nearest_neighbours, smote
+from chargeguard.operators.smote import _blocks_in_reach, block_numbers, nearest_neighbours, smote, split_tree
 from chargeguard.operators.splits import ordered_split, stratified_holdout_folds
 from chargeguard.operators.ranking import kth_smallest
 from chargeguard.plans import build
@@ -85,6 +85,30 @@ def test_smote_rows_lie_between_parent_and_neighbour(spark):
     )
 
 
+def test_neighbours_over_several_blocks_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.integers(0, 6, (260, 3)), np.zeros((60, 3)), rng.normal(50, 9, (60, 3)), [[1e6, 0, 0]]]).astype(float)
+    keys = rng.permutation(len(x)).tolist()
+    rows = spark.createDataFrame([(k, *v) for k, v in zip(keys, x.tolist())], "txn_id long, a double, b double, c double")
+    want = {}
+    for i, key in enumerate(keys):
+        far = ((x - x[i]) ** 2).sum(1)
+        want[key] = [k for _, k in sorted((d, k) for d, k in zip(far, keys) if k != key)[:5]]
+    for table, block_rows in ((rows, 40), (rows.repartition(7, "b"), 40), (rows, 1000)):
+        found = nearest_neighbours(table, ["a", "b", "c"], "txn_id", block_rows=block_rows).collect()
+        assert {r.txn_id: r.neighbours for r in found} == want
+
+
+def test_an_outlier_does_not_widen_the_search_of_others():
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.uniform(0, 10, (800, 2)), [[1e6, 1e6]]])
+    numbers = block_numbers(split_tree(x, 50), x)
+    groups = [x[numbers == b] for b in range(numbers.max() + 1)]
+    boxes = (np.arange(len(groups)), np.array([len(g) for g in groups]), np.array([g.min(0) for g in groups]), np.array([g.max(0) for g in groups]))
+    visits = [len(b) for g in groups for b in _blocks_in_reach(g, g, boxes, 6)]
+    assert len(groups) >= 16 and sorted(visits)[-2] <= 8 and sum(visits) < 3 * len(x)
+
+
 def test_smote_needs_six_minority_rows(spark):
     rows = [(i, float(i), 1 if i < 5 else 0) for i in range(50)]
     df = spark.createDataFrame(rows, "txn_id long, a double, Class int")
