@@ -273,11 +273,11 @@ def best_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.unionByName(cr).unionByName(roc).unionByName(prc).unionByName(imp)
 
 
-def shapley_tree_attributions(spark: SparkSession, data_dir: str, samples: int = 8) -> DataFrame:
-    """Permutation-sampled Shapley values of a tree ensemble on the test split."""
+def shapley_tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley values of a tree ensemble on the test split."""
     data = ModelData(spark, data_dir)
     fitted = TR.fit_model(data.train, MODEL_INPUTS, "xgboost", work_dir=f"{data.work}/tree")
-    return X.permutation_attributions(fitted.model, data.test, MODEL_INPUTS, samples=samples)
+    return X.tree_attributions(fitted.model, data.test, MODEL_INPUTS)
 
 
 def shap_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:

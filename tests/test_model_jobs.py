@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 
@@ -56,6 +57,43 @@ def test_attributions_add_up_to_margin_minus_baseline(spark, fitted):
     assert all(total[i] == pytest.approx(m - baseline, abs=1e-6) for i, m in margin.items())
 
 
+def test_tree_attributions_equal_full_enumeration(spark, tmp_path):
+    inputs = ["a", "b", "fold"]
+    rows = table(spark).withColumn("fold", F.col("fold") + F.rand(1))
+    model = training.fit_model(rows, inputs, "xgboost", maxIter=3, maxDepth=4).model
+    model.stages[-1].write().save(str(tmp_path / "trees"))
+    trees = {}
+    for r in spark.read.parquet(str(tmp_path / "trees" / "data")).collect():
+        trees.setdefault(r.treeID, {})[r.nodeData.id] = r.nodeData
+
+    def value(tree, node, x, known):
+        """The tree's mean where only some inputs are known."""
+        if node.leftChild < 0:
+            return node.prediction
+        left, right = tree[node.leftChild], tree[node.rightChild]
+        if node.split.featureIndex in known:
+            below = x[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
+            return value(tree, left if below else right, x, known)
+        return sum(c.rawCount * value(tree, c, x, known) for c in (left, right)) / node.rawCount
+
+    def margin(x, known):
+        return 2 * sum(w * value(trees[i], trees[i][0], x, known) for i, w in enumerate(model.stages[-1].treeWeights))
+
+    got = {}
+    for r in explain.tree_contributions(model, rows, inputs).collect():
+        got.setdefault(r.txn_id, {})[r.feature] = r.contribution
+    scores = {r.txn_id: r.score for r in training.score(model, rows, ["txn_id"]).collect()}
+    points = {r.txn_id: r.z for r in explain._standardised(model, rows, "txn_id").collect()}
+    for i, x in points.items():
+        logit = math.log(scores[i] / (1 - scores[i]))
+        assert sum(got[i].values()) == pytest.approx(logit - margin(x, set()), abs=1e-9)
+        want = [0.0] * 3
+        for order in itertools.permutations(range(3)):
+            for n, j in enumerate(order):
+                want[j] += (margin(x, set(order[: n + 1])) - margin(x, set(order[:n]))) / 6
+        assert [got[i][c] for c in inputs] == pytest.approx(want, abs=1e-9)
+
+
 def test_folds_are_fitted_apart_from_their_rows(spark, monkeypatch):
     seen = []
     original = training.prepare_training
