@@ -22,6 +22,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,9 @@ GROUPS = 32
 #: How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space longer than this overflows the tokenizer's pattern matcher.
+LONG_SPACE = 100_000
+
 #: (length, first rank, pieces, first sequence, pieces side by side in one sequence, offset)
 Run = tuple[int, int, int, int, int, int]
 
@@ -207,6 +211,7 @@ def tokenize_pieces(
     vocabulary = docs.sparkSession.sparkContext.broadcast(content["model"]["vocab"])
 
     def prepare():
+        import regex
         import tiktoken
 
         byte = {letter: b for b, letter in byte_letters().items()}
@@ -214,14 +219,28 @@ def tokenize_pieces(
             bytes(byte[c] for c in piece): i for piece, i in vocabulary.value.items() if all(c in byte for c in piece)
         }
         own = set(added.values())
-        encoding = tiktoken.Encoding(
-            "bytes", pat_str=SPLIT, mergeable_ranks={b: i for b, i in ranks.items() if i not in own}, special_tokens=added
-        )
+        ranks = {b: i for b, i in ranks.items() if i not in own}
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        long_space = regex.compile(rf"\s{{{LONG_SPACE},}}")
+
+        @cache
+        def spaces() -> tiktoken.Encoding:
+            return tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+        def encode(text: str) -> list[int]:
+            ids, at = [], 0
+            for run in long_space.finditer(text):
+                # The last sign of white space belongs to the text after it, unless an added token follows.
+                end = run.end() - (run.end() < len(text) and not text.startswith(tuple(added), run.end()))
+                ids += encoding.encode(text[at : run.start()], allowed_special="all")
+                ids += spaces().encode_ordinary(text[run.start() : end])
+                at = end
+            return ids + encoding.encode(text[at:], allowed_special="all")
 
         def pieces(texts: list[str]) -> dict[str, list]:
             n_ids, crcs = [], []
             for text in texts:
-                ids = np.append(np.array(encoding.encode(text, allowed_special="all"), "<u4"), np.uint32(END_ID))
+                ids = np.append(np.array(encode(text), "<u4"), np.uint32(END_ID))
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 n_ids.append(len(ids))

@@ -55,6 +55,7 @@ def test_ids_and_places(spark):
     random.seed(4)
     texts = ["".join(random.choices("theing  \n\t.,'s9½É漢€\x1c　²Ⅷ", k=random.randint(1, 600))) for _ in range(60)]
     texts += ["", None, "a <|endoftext|> b", "<|endoftext|><|endoftext|>  \n<|endoftext|", " x  <|endoftext|>" * 3000, "word " * 9000, "x" * 20_000, "same", "same", "don't  stop\r\n\r\n now "]
+    texts += ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000 + "<|endoftext|>" + " " * 150_000, "a" + "\t" * 120_000 + "!"]
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], "doc_id long, text string, row string, piece int")
     tokenizer = Tokenizer.from_file(path)
     sequences, found = defaultdict(list), defaultdict(list)
