@@ -52,6 +52,15 @@ def latest_scores(score_log: DataFrame, model_name: str | None = None) -> DataFr
     return latest
 
 
+def first_scores(score_log: DataFrame) -> DataFrame:
+    """(model_name, txn_id, scored_at, score): per model and txn_id the row with
+    the earliest ``scored_at``, the one that decided; ties as in :func:`latest_scores`."""
+    clean = nan_to_null("score")
+    key = F.struct("scored_at", (-F.coalesce(clean, F.lit(float("-inf")))).alias("r"), clean.alias("score"))
+    first = score_log.groupBy("model_name", "txn_id").agg(F.min(key).alias("_first"))
+    return first.select("model_name", "txn_id", "_first.scored_at", "_first.score")
+
+
 def transaction_facts(transactions: DataFrame) -> DataFrame:
     """(txn_id, Class, Amount), one copy per txn_id."""
     return transactions.select("txn_id", "Class", "Amount").dropDuplicates(["txn_id"])

@@ -19,7 +19,6 @@ from chargeguard.plans.features import transactions
 from chargeguard.plans.models import ModelData, final_model
 from chargeguard.plans.scores import DEFAULT_MODEL, score_log
 from chargeguard.session import materialize, scratch_dir, table_path
-from chargeguard.sources.transactions import nan_to_null
 
 BINS = 100
 #: The largest chargeback rate, a fraction, that an operating threshold may have.
@@ -86,10 +85,6 @@ def backtest(scored: DataFrame, limit: float = CHARGEBACK_LIMIT) -> DataFrame:
 
 def threshold_backtest(spark: SparkSession, data_dir: str, limit: float = CHARGEBACK_LIMIT) -> DataFrame:
     """Each deployed model's threshold, chosen anew every week and tested on that week."""
-    value = nan_to_null("score")
-    # The first score decides; of several at that time, the highest.
-    first = F.min(F.struct(F.col("scored_at"), (-F.coalesce(value, F.lit(float("-inf")))).alias("r"), value.alias("score")))
-    scores = score_log(spark, data_dir).groupBy("model_name", "txn_id").agg(first.alias("_first")).select(
-        "model_name", "txn_id", F.to_date(F.date_trunc("week", "_first.scored_at")).alias("week"), "_first.score"
-    )
+    week = F.to_date(F.date_trunc("week", "scored_at")).alias("week")
+    scores = D.first_scores(score_log(spark, data_dir)).select("model_name", "txn_id", week, "score")
     return backtest(scores.join(D.transaction_facts(transactions(spark, data_dir)), "txn_id", "left"), limit)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from chargeguard.plans import build, deliveries, features, ingest, profiles, quality, requests, scores, streams
+from chargeguard.plans import build, deliveries, features, ingest, investigations, profiles, quality, requests, scores, streams
 from conftest import assert_frames_match, data_dir, duck
 
 CASES = [
@@ -60,6 +60,8 @@ CASES = [
     (streams, "card_state_upsert", ["credit_card_number", "merchant"]),
     (streams, "incremental_feature_append", ["txn_id"]),
     (deliveries, "delivery_backfill", ["txn_id"]),
+    (investigations, "compromised_merchant_search", ["merchant"]),
+    (investigations, "fraud_detection_delay", ["model_name", "credit_card_number"]),
 ]
 
 
