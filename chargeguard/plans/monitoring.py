@@ -1,8 +1,9 @@
-"""Reports that tell when to change a model or its threshold.
+"""Reports that tell how far to trust a model, and when to change it or its threshold.
 
 * ``model_input_drift``: whether scoring requests still look like the training data.
 * ``model_promotion_report``: whether a new model should replace a deployed one.
 * ``threshold_backtest``: what cuts chosen in earlier weeks would have done in later ones.
+* ``score_calibration``: the real chance of fraud behind each score.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from chargeguard.operators import decisions as D
 from chargeguard.operators import metrics as M
+from chargeguard.operators.calibration import calibrated_scores
 from chargeguard.operators.drift import input_drift
 from chargeguard.operators.training import score
 from chargeguard.plans.build import MODEL_INPUTS, build_features
 from chargeguard.plans.features import transactions
 from chargeguard.plans.models import ModelData, final_model
-from chargeguard.plans.scores import DEFAULT_MODEL, score_log
+from chargeguard.plans.scores import DEFAULT_MODEL, population, score_log
 from chargeguard.session import materialize, scratch_dir, table_path
 
 BINS = 100
@@ -88,3 +90,9 @@ def threshold_backtest(spark: SparkSession, data_dir: str, limit: float = CHARGE
     week = F.to_date(F.date_trunc("week", "scored_at")).alias("week")
     scores = D.first_scores(score_log(spark, data_dir)).select("model_name", "txn_id", week, "score")
     return backtest(scores.join(D.transaction_facts(transactions(spark, data_dir)), "txn_id", "left"), limit)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of fraud at each score of each deployed model, from its labelled transactions."""
+    labelled = materialize(M.labelled(population(spark, data_dir)), f"{scratch_dir(spark, 'calibration')}/labelled")
+    return calibrated_scores(labelled)

@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from chargeguard.operators.calibration import calibrated_scores
 from chargeguard.operators.drift import input_drift
 from chargeguard.plans.monitoring import backtest, compare_models
 
@@ -62,3 +63,20 @@ def test_models_are_compared_on_the_same_transactions(spark):
     assert old.average_precision == pytest.approx((1 + 2 / 3) / 2)
     assert (old.acceptance_rate, new.acceptance_rate) == (25.0, 50.0) and old.cut == pytest.approx(0.39) and new.cut == pytest.approx(0.79)
     assert old.amount_lossed + old.amount_saved == new.amount_lossed + new.amount_saved == 15.0
+
+
+def test_calibration_keeps_the_order_of_scores(spark):
+    pairs = [(0.1, 0), (0.2, 1), (0.4, 0), (0.4, 0), (0.9, 1)]
+    rows = [("m", s, c) for s, c in pairs] + [("falls", 0.0, 1), ("falls", -0.0, 0), ("falls", 0.5, 0), ("falls", 0.7, 0)]
+    found = calibrated_scores(spark.createDataFrame(rows, "model_name string, score double, Class int")).collect()
+    got = {(r.model_name, r.score): (r.transactions, r.frauds, round(r.probability, 12)) for r in found}
+    third = round(1 / 3, 12)
+    assert got == {
+        ("m", 0.1): (1, 0, 0.0),
+        ("m", 0.2): (1, 1, third),
+        ("m", 0.4): (2, 0, third),
+        ("m", 0.9): (1, 1, 1.0),
+        ("falls", 0.0): (2, 1, 0.25),
+        ("falls", 0.5): (1, 0, 0.25),
+        ("falls", 0.7): (1, 0, 0.25),
+    }
