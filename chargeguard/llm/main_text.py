@@ -36,14 +36,17 @@ from chargeguard.session import materialize, scratch_dir, table_path
 
 ship_with_tasks(__name__)
 
-#: Words of a recurring run at least, the least share of pages that have it, and pages of a part.
+#: Words of a recurring run at least, the least pages and share of pages that have it, and pages of a part.
+#: Two pages that share a paragraph are often one article under two addresses.
 RUN_WORDS = 6
+LEAST_PAGES = 3
 LEAST_SHARE = 0.005
 PART_PAGES = 1000
 BROADCAST_HOSTS = 500_000
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title|button|object|video|audio|canvas)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[a-z/!?][^>]*>",
@@ -58,13 +61,18 @@ GAPS = {"br", "td", "th", "img", "wbr"}
 CONTAINERS = set("article aside dialog div dl details fieldset figure footer form header li main menu nav ol section span table ul".split())
 BOILERPLATE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 BOILERPLATE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
-#: Parts of class names and ids that mark an element, and those that do so for an article as well.
+#: Words of class names and ids that mark an element, and those that do so for an article as well.
 BOILERPLATE_NAMES = set(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies footer gdpr header login masthead "
     "menu modal nav navbar navigation newsletter notice notices notification pagination popup promo related share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
+#: What may stand beside such a word in one name, as in ``share-buttons`` but not in ``share-price``.
+LAYOUT_NAMES = set(
+    "area bar block body bottom box btn button buttons col column container content global group head icon icons inner item items left link "
+    "links list main mobile outer overlay page panel reader right row section site slot strip text thread title top unit user wrap wrapper".split()
+)
 ATTRIBUTE = re.compile(r"\b(class|id|role|itemprop|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 
@@ -75,10 +83,17 @@ class Block:
     marked: bool
 
 
+def _marking_words(names: str) -> set[str]:
+    """The words of those names that have no others than known ones."""
+    known = BOILERPLATE_NAMES | COMMENT_NAMES | LAYOUT_NAMES
+    parts = [set(re.findall(r"[a-z]+", name)) for name in names.split()]
+    return set().union(*[words for words in parts if words <= known])
+
+
 def _describe(tag: str, attributes: str, main: bool) -> tuple[bool, bool]:
     """Whether an element holds main text, and whether its markup says boilerplate."""
     values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
-    names = set(re.split(r"[^a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
+    names = _marking_words(f"{values.get('class', '')} {values.get('id', '')}")
     article = tag in ("article", "main") or values.get("role") in ("main", "article") or values.get("itemprop") == "articlebody"
     marked = bool(names & COMMENT_NAMES) or "hidden" in values or tag in BOILERPLATE_TAGS or values.get("role") in BOILERPLATE_ROLES
     if not article:
@@ -174,7 +189,7 @@ def main_texts(pages: Sequence[str]) -> Iterator[tuple[str, int]]:
     words = [[ids.setdefault(w, len(ids)) for w in b.text.split()] for _, b in outside]
     sizes = np.array([len(w) for w in words], "int64")
     stream = np.array([w for part in words for w in part], "int64")
-    covered = recurring(stream, np.repeat([i for i, _ in outside], sizes), RUN_WORDS, max(2, int(len(once) * LEAST_SHARE)))
+    covered = recurring(stream, np.repeat([i for i, _ in outside], sizes), RUN_WORDS, max(LEAST_PAGES, int(len(once) * LEAST_SHARE)))
     before = np.concatenate([[0], np.cumsum(covered)])
     ends = np.cumsum(sizes)
     share = (before[ends] - before[ends - sizes]) / np.maximum(sizes, 1)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chargeguard.llm.main_text import blocks_of, extract_main_text, recurring
+from chargeguard.llm.main_text import blocks_of, extract_main_text, main_texts, recurring
 
 
 @given(st.lists(st.lists(st.integers(0, 2), max_size=9), max_size=6), st.integers(1, 4))
@@ -35,6 +36,23 @@ def test_markup():
     assert kept == ["Head & line", "One two three", "1 < 2 é", "a b", "End of it"]
 
 
+def test_only_what_the_markup_names_goes():
+    page = """<article><svg width="1"/><p>After a self-closing picture</p><svg><text>drawn</text></svg><svg a="/>">drawn</svg>
+    <div class="share-price">Price</div><div class="notice-of-intent">Intent</div><div class="share-buttons x">Share</div>
+    <div id="cookie-banner">Cookies</div><ul class="comment-list"><li>First!</li></ul></article>"""
+    kept = [b.text for b in blocks_of(page) if b.main and not b.marked]
+    assert kept == ["After a self-closing picture", "Price", "Intent"]
+
+
+@pytest.mark.parametrize("n", [4, 590, 900])
+def test_a_paragraph_on_two_pages_stays_on_both(n):
+    shared = "<p>This paragraph about the harbour stands on two pages</p>"
+    bar = "<div>Home News Sport Weather Travel Money Culture</div>"
+    pages = [f"{bar}<p>Page {i} of the site has some words of its own</p>{shared if i < 2 else ''}" for i in range(n)]
+    texts = [text for text, _ in main_texts(pages)]
+    assert all("harbour" in t for t in texts[:2]) and not any("Sport" in t for t in texts)
+
+
 def test_hosts(spark):
     bar = "<div>Home News Sport Weather Travel Money Culture</div>"
     pages = [(i, f"http://a.example/{i}", f"{bar}<div>Story {i} has its own words {i * 7} here</div>{bar}", "clash") for i in range(20)]
