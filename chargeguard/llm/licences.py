@@ -37,8 +37,8 @@ OPENINGS = {
 
 #: Words that may differ between a short notice and its template.
 NEUTRAL = set(
-    "a all an and are at available code content contents data distributed document file files for image images in is it its license licence "
-    "licensed licenced material may of on or page program project published released repository see site software source "
+    "a accompanying all an and are at available code content contents data distributed document file files for image images in international is it its license licence "
+    "licensed licenced made material materials may of on or page program project published released repository see site software source "
     "terms text that the these this to under use used v version website with work works you".split()
 )
 
@@ -64,6 +64,7 @@ LONG_NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+CREATIVE_COMMONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
 GNU_KINDS = (("GPL", "General"), ("LGPL", "Lesser General"), ("AGPL", "Affero General"))
 GNU_VERSIONS = ("2", "2.1", "3")
 #: Words that tell one licence from another, so they never may differ.
@@ -99,6 +100,14 @@ def file_headers() -> list[tuple[str, str]]:
     return out + [("MPL-2.0", f"{mozilla} {scheme}://mozilla.org/MPL/2.0/.") for scheme in ("http", "https")]
 
 
+def spdx_names(licence: str) -> list[str]:
+    """The identifiers that stand for a licence in SPDX lines."""
+    if "GPL" not in licence:
+        return [licence]
+    name = licence if "." in licence else f"{licence}.0"
+    return [name, f"{name}-only", f"{name}-or-later", f"{name}+"]
+
+
 def templates() -> list[tuple[str, str]]:
     """(licence, notice): the long notices, file headers, and short ones by rule."""
     out = [*LONG_NOTICES.items(), *file_headers()]
@@ -108,10 +117,16 @@ def templates() -> list[tuple[str, str]]:
     for short, kind in GNU_KINDS:
         for version in GNU_VERSIONS:
             named[f"{short}-{version}"] = f"GNU {kind} Public License, version {version}"
+    named |= {"EPL-1.0": "Eclipse Public License, Version 1.0", "EPL-2.0": "Eclipse Public License, Version 2.0"}
+    named["BSL-1.0"] = "Boost Software License, Version 1.0"
+    written = []
     for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
         for version in ("2.0", "3.0", "4.0"):
             named[f"CC-{terms}-{version}"] = f"CC {terms} {version}"
-    out += [(licence, f"This work is licensed under the {name}.") for licence, name in named.items()]
+            long_terms = "-".join(CREATIVE_COMMONS[t] for t in terms.split("-"))
+            written.append((f"CC-{terms}-{version}", f"Creative Commons {long_terms} {version} International License"))
+    out += [(licence, f"This work is licensed under the {name}.") for licence, name in [*named.items(), *written]]
+    out += [(licence, f"SPDX-License-Identifier: {name}") for licence in [*named, "Unlicense"] for name in spdx_names(licence)]
     return out + [("proprietary", "All rights reserved.")]
 
 

@@ -25,6 +25,14 @@ def test_wording_decides():
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3",
         "This program is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3",
         "His driving licence had expired.": "other",
+        "// SPDX-License-Identifier: MIT\n#include <stdio.h>": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": "GPL-2",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "SPDX-License-Identifier: LicenseRef-Own": "other",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Licensed under Creative Commons Attribution-ShareAlike 3.0": "CC-BY-SA-3.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "are made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
         LONG_NOTICES["MIT"].replace("software", "programs", 1): "MIT",
     }
     assert {text: read(text)[0] for text in cases} == cases
