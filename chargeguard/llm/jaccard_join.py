@@ -19,13 +19,12 @@ told apart by a 64-bit digest; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargeguard.functions.shipping import ship_with_tasks
@@ -42,6 +41,10 @@ ship_with_tasks(__name__)
 FREQUENT = 500_000
 FREQUENT_FROM = 16
 COUNTED_TOGETHER = 5_000_000
+#: The boundary between light and heavy sets is chosen by the lists of one shingle in so many.
+#: Sets with more rare shingles than ``MOST_PAIRED`` are always heavy.  Both affect speed only.
+MEASURED = 32
+MOST_PAIRED = 64
 #: A sketch holds, for each of 512 parts of the hash range, whether the set has an odd number of shingles there.
 SKETCH_WORDS = 8
 
@@ -140,7 +143,7 @@ def whole_sets(docs: DataFrame, text_col: str, rule: Similarity, wanted: DataFra
 
 
 def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity) -> DataFrame:
-    """Per row: id, set_id, size, the set's rarest shingles in order, and what scanning their lists costs."""
+    """Per row: id, set_id, size, the set's rarest shingles in order, and a sketch of all."""
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(frequent_shingles(docs, text_col, rule.words))
 
@@ -148,7 +151,7 @@ def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity)
         known, counts = frequent.value
 
         def describe(texts: list[str]) -> dict[str, list]:
-            out: dict[str, list] = {c: [] for c in ("set_id", "size", "rarest", "scan", "sketch")}
+            out: dict[str, list] = {c: [] for c in ("set_id", "size", "rarest", "sketch")}
             for items in shingle_sets(texts, rule.words):
                 n = np.ones(len(items), "int64")
                 if len(known):
@@ -161,22 +164,31 @@ def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity)
                 odd = np.bincount((items >> np.uint64(55)).astype("int64"), minlength=64 * SKETCH_WORDS) & 1
                 out["sketch"].append(np.packbits(odd.astype("uint8")).view("int64"))
                 out["rarest"].append(items[keep].view("int64") if len(items) else [])
-                out["scan"].append(int(n[keep[:-1]].sum()) if len(items) else 0)
             return out
 
         return describe
 
-    return map_texts(docs, text_col, [id_col], prepare, "set_id long, size int, rarest array<long>, scan long, sketch array<long>")
+    return map_texts(docs, text_col, [id_col], prepare, "set_id long, size int, rarest array<long>, sketch array<long>")
 
 
 def choose_boundary(sets: DataFrame, rule: Similarity) -> int:
-    """The size up to which enumerating pairs costs less than scanning lists."""
-    sizes = sets.groupBy("size").agg(F.count("*").alias("n"), F.sum("scan").alias("scan")).orderBy("size").collect()
-    best, boundary, cost = 0, 0, 0
-    for row in sizes:
-        cost += row["n"] * math.comb(rule.prefix(row["size"]) + 1, 2) - row["scan"]
-        if cost < best:
-            best, boundary = cost, row["size"]
+    """The size up to which pairs of shingles cost less than single ones.
+
+    An entry costs as much as its list is long.  This is measured both ways
+    for the lists of one shingle in ``MEASURED``.  Shingles that come together
+    in near copies make pairs dear; frequent ones that come alone make them cheap.
+    """
+    first = f"filter(transform(rarest, (x, i) -> struct(x, i)), e -> pmod(e.x, {MEASURED}) = 0)"
+    both = "concat(array(struct(false AS paired, e.x AS key)), transform(slice(rarest, e.i + 2, size(rarest)), y -> struct(true AS paired, xxhash64(e.x, y) AS key)))"
+    chosen = sets.where(F.size("rarest") <= MOST_PAIRED).select("size", "rarest", F.explode(F.expr(first)).alias("e"))
+    entries = chosen.select("size", F.explode(F.expr(both)).alias("entry")).groupBy("entry.paired", "entry.key", "size").agg(F.count("*").alias("n"))
+    length = F.sum("n").over(Window.partitionBy("paired", "key"))
+    costs = entries.withColumn("cost", F.col("n") * length).groupBy("size").agg(F.sum(F.when(F.col("paired"), F.col("cost")).otherwise(-F.col("cost"))).alias("more"))
+    best, boundary, more = 0, 0, 0
+    for row in costs.orderBy("size").collect():  # at most one row a size
+        more += row["more"]
+        if more < best:
+            best, boundary = more, row["size"]
     return boundary
 
 
@@ -252,7 +264,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), id_col: st
     rows = materialize(shingle_table(docs, id_col, text_col, rule), f"{folder}/sets")
     groups = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(id_col).alias("least_id"), F.count("*").alias("n"))
     once = rows.where("set_id IS NOT NULL").dropDuplicates(["set_id"])
-    distinct = materialize(once.select("set_id", "size", "rarest", "scan", "sketch"), f"{folder}/distinct")
+    distinct = materialize(once.select("set_id", "size", "rarest", "sketch"), f"{folder}/distinct")
     nodes = similar_sets(distinct, docs, text_col, rule, folder)
     named = groups.join(nodes.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
