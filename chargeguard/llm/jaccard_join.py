@@ -73,6 +73,23 @@ class Similarity:
         differ = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS))
         return (100 + self.percent) * differ <= (100 - self.percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
+    def fine_sketches_allow(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs (a, b) for which sketches that grow with their sets leave room for a link."""
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("size").alias(f"n_{side}"), F.col("fine").alias(f"fine_{side}")), side)
+        # Sizes of similar sets differ by less than a factor of 2, so one sketch is at most twice as long; its halves are put together.
+        fold = "CASE WHEN size({0}) > size({1}) THEN transform(slice({0}, 1, size({1})), (x, i) -> x ^ {0}[i + size({1})]) ELSE {0} END"
+        halves = ", ".join(fold.format(*sides) for sides in (("fine_a", "fine_b"), ("fine_b", "fine_a")))
+        differ = F.expr(f"aggregate(zip_with({halves}, (x, y) -> bit_count(x ^ y)), 0, (total, n) -> total + n)")
+        return pairs.where((100 + self.percent) * differ <= (100 - self.percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def parities(items: np.ndarray) -> np.ndarray:
+    """Like a sketch, with 2 to 4 parts for each shingle."""
+    parts = max(64, 1 << (2 * len(items) - 1).bit_length()) if len(items) else 64
+    odd = np.bincount((items & np.uint64(parts - 1)).astype("int64"), minlength=parts) & 1
+    return np.packbits(odd.astype("uint8")).view("int64")
+
 
 def frequent_shingles(docs: DataFrame, text_col: str, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, sorted, and about how many texts hold each.
@@ -151,7 +168,7 @@ def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity)
         known, counts = frequent.value
 
         def describe(texts: list[str]) -> dict[str, list]:
-            out: dict[str, list] = {c: [] for c in ("set_id", "size", "rarest", "sketch")}
+            out: dict[str, list] = {c: [] for c in ("set_id", "size", "rarest", "sketch", "fine")}
             for items in shingle_sets(texts, rule.words):
                 n = np.ones(len(items), "int64")
                 if len(known):
@@ -163,12 +180,13 @@ def shingle_table(docs: DataFrame, id_col: str, text_col: str, rule: Similarity)
                 out["size"].append(len(items))
                 odd = np.bincount((items >> np.uint64(55)).astype("int64"), minlength=64 * SKETCH_WORDS) & 1
                 out["sketch"].append(np.packbits(odd.astype("uint8")).view("int64"))
+                out["fine"].append(parities(items))
                 out["rarest"].append(items[keep].view("int64") if len(items) else [])
             return out
 
         return describe
 
-    return map_texts(docs, text_col, [id_col], prepare, "set_id long, size int, rarest array<long>, sketch array<long>")
+    return map_texts(docs, text_col, [id_col], prepare, "set_id long, size int, rarest array<long>, sketch array<long>, fine array<long>")
 
 
 def choose_boundary(sets: DataFrame, rule: Similarity) -> int:
@@ -219,20 +237,21 @@ def similar_sets(sets: DataFrame, docs: DataFrame, text_col: str, rule: Similari
     """(node, component) of all distinct sets of ``docs`` that have a link."""
     boundary = choose_boundary(sets, rule)
     entries = list_entries(sets, rule, boundary)
-    # Only lists with several sets matter; the hub is the one with the fewest rarer shingles.
-    lists = entries.groupBy("key").agg(F.min(F.struct("place", "set_id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    lists = materialize(lists.select("key", "hub"), f"{folder}/hubs")
-    # A Bloom filter keeps the entries of other lists, which are most, from shuffling again.
-    blocks = filter_blocks(lists.count(), 256)
-    in_lists = flag_members(entries.withColumn("digest", F.col("key")), bloom_bits(lists.select(F.col("key").alias("digest")), blocks), blocks)
-    shared = materialize(in_lists.where("member").drop("member", "digest").join(lists, "key"), f"{folder}/lists")
+    # Only lists with several sets matter.  A Bloom filter of their keys keeps the other entries, which are most, from shuffling whole.
+    keys = materialize(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), f"{folder}/keys")
+    blocks = filter_blocks(keys.count(), 256)
+    in_lists = flag_members(entries.withColumn("digest", F.col("key")), bloom_bits(keys.select(F.col("key").alias("digest")), blocks), blocks)
+    in_lists = materialize(in_lists.where("member").drop("member", "digest"), f"{folder}/entries")
+    # The hub is the set with the fewest rarer shingles.
+    hubs = in_lists.groupBy("key").agg(F.min(F.struct("place", "set_id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    shared = materialize(in_lists.join(hubs.drop("n"), "key"), f"{folder}/lists")
     ordered = (F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     # A similar pair passes at its first common shingle.
     pairs = shared.alias("m").where((F.col("m.set_id") != F.col("hub.set_id")) & rule.may_link("m", "hub")).select(F.col("set_id").alias("x"), F.col("hub.set_id").alias("y"))
     sketches = sets.select("set_id", "size", "sketch")
     pairs = pairs.select(*ordered).distinct().join(sketches.withColumnRenamed("set_id", "a").alias("p"), "a")
     pairs = pairs.join(sketches.withColumnRenamed("set_id", "b").alias("q"), "b").where(rule.sketches_allow("p", "q")).select("a", "b")
-    pairs = materialize(pairs, f"{folder}/hub-pairs")
+    pairs = materialize(rule.fine_sketches_allow(pairs, sets), f"{folder}/hub-pairs")
     links = materialize(verified(pairs, docs, text_col, rule, f"{folder}/hub"), f"{folder}/hub-links")
     known = materialize(components(links), f"{folder}/hub-components")
     # What is left: pairs in one list of which at least one isn't in the hub's component.
@@ -251,7 +270,8 @@ def similar_sets(sets: DataFrame, docs: DataFrame, text_col: str, rule: Similari
     rest = labelled.where("set_id <> hub_id").alias("q")
     open_pairs = apart.join(rest, (F.col("p.key") == F.col("q.key")) & (F.col("p.component") != F.col("q.component")) & rule.may_link("p", "q") & rule.sketches_allow("p", "q"))
     open_pairs = open_pairs.select(F.col("p.set_id").alias("x"), F.col("q.set_id").alias("y")).select(*ordered).distinct()
-    open_pairs = materialize(open_pairs.join(pairs, ["a", "b"], "left_anti"), f"{folder}/open-pairs")
+    open_pairs = open_pairs.join(pairs, ["a", "b"], "left_anti")
+    open_pairs = materialize(rule.fine_sketches_allow(open_pairs, sets), f"{folder}/open-pairs")
     if open_pairs.isEmpty():
         return known
     more = materialize(verified(open_pairs, docs, text_col, rule, f"{folder}/open"), f"{folder}/more-links")
@@ -264,7 +284,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), id_col: st
     rows = materialize(shingle_table(docs, id_col, text_col, rule), f"{folder}/sets")
     groups = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(id_col).alias("least_id"), F.count("*").alias("n"))
     once = rows.where("set_id IS NOT NULL").dropDuplicates(["set_id"])
-    distinct = materialize(once.select("set_id", "size", "rarest", "sketch"), f"{folder}/distinct")
+    distinct = materialize(once.select("set_id", "size", "rarest", "sketch", "fine"), f"{folder}/distinct")
     nodes = similar_sets(distinct, docs, text_col, rule, folder)
     named = groups.join(nodes.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
