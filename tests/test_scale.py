@@ -19,6 +19,12 @@ def test_large_tables_get_more_tasks_than_shuffle_partitions(spark, monkeypatch)
     assert few < 50 == parts.rdd.getNumPartitions() and parts.distinct().count() == 1000
 
 
+def test_tables_below_the_shuffle_partitions_keep_their_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 400)
+    parts = history.partition_by(spark.range(1000), "id")
+    assert parts.rdd.getNumPartitions() == max(3, spark.sparkContext.defaultParallelism)
+
+
 def test_correlations_over_rows_that_have_both(spark):
     rng = np.random.default_rng(1)
     found = pd.DataFrame({"a": 1e9 + rng.normal(size=300), "b": rng.normal(size=300), "flat": np.ones(300)})
