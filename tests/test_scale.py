@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -51,6 +53,19 @@ def test_profile_tells_long_numbers_apart(spark):
     assert (a.distinct, a.q50) == (2, 2.0**53) and (b.distinct, b.present, b.q50) == (1, 2, 0.0)
 
 
+def test_moments_are_short_enough_to_be_compiled(spark, capsys):
+    rows = spark.range(100).selectExpr("id", *[f"CAST(id AS DOUBLE) / {i} AS c{i}" for i in range(1, 19)])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        profiling.column_moments(rows, "c7").explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java compiles methods of up to 8,000 bytes.
+    assert sizes and max(sizes) <= 8000
+
+
 def test_models_compared_share_their_training_rows(spark, monkeypatch, tmp_path):
     seen = []
     original = training.prepare_training
