@@ -63,14 +63,15 @@ def read_history(spark: SparkSession, table_dir: str, before: int | None = None)
 
 
 def _last_rows(rows: DataFrame) -> DataFrame:
-    """Rows that are the last of their card or of their pair, in the newest version."""
-    newest = [F.col(ORDER).desc(), F.col("v").desc()]
-    ranked = rows.filter(F.col(CARD).isNotNull()).select(
-        "*",
-        F.row_number().over(Window.partitionBy(CARD).orderBy(*newest)).alias("_c"),
-        F.row_number().over(Window.partitionBy(CARD, MERCHANT).orderBy(*newest)).alias("_p"),
-    )
-    return ranked.filter((F.col("_c") == 1) | ((F.col("_p") == 1) & F.col(MERCHANT).isNotNull())).drop("_c", "_p")
+    """Rows that are the last of their card or of their pair, in the newest version.
+
+    The last rows of pairs come from an aggregate, so that no task holds a whole card;
+    only they are ranked to find the card's."""
+    newest = F.max_by(F.struct(*rows.columns), F.struct(ORDER, "v")).alias("_last")
+    pairs = rows.filter(F.col(CARD).isNotNull()).groupBy(CARD, MERCHANT).agg(newest).select("_last.*")
+    by_card = Window.partitionBy(CARD).orderBy(F.col(ORDER).desc(), F.col("v").desc())
+    ranked = pairs.withColumn("_c", F.row_number().over(by_card))
+    return ranked.filter((F.col("_c") == 1) | F.col(MERCHANT).isNotNull()).drop("_c")
 
 
 def _read_state(spark: SparkSession, table_dir: str, before: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargeguard.operators import history_table
 from chargeguard.operators.history import FEATURE_COLUMNS, history_features
@@ -61,3 +62,15 @@ def test_a_stopped_merge_is_repeated(spark, tmp_path, monkeypatch):
     found = read_history(spark, table).select(*COLUMNS).toPandas()
     assert_frames_match(found, batch_result(spark, rows), ["txn_id"], rtol=1e-9, atol=1e-7)
     assert read_history(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_last_rows_are_found_without_ranking_whole_cards(spark):
+    rows = [r for r in feed() if r[1] == 1]
+    frame = spark.createDataFrame(rows, TRANSACTION_SCHEMA).withColumn("v", F.lit(0))
+    last = {r[2]: r[0] for r in rows}
+    newest = max(last.values())
+    found = history_table._last_rows(frame)
+    assert sorted(r.txn_id for r in found.collect()) == sorted(t for m, t in last.items() if m is not None or t == newest)
+    # What is ranked has been reduced to one row a pair.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Window") :]
