@@ -91,6 +91,17 @@ def parities(items: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype("uint8")).view("int64")
 
 
+def recurring(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that more than two sets hold, and how many do; empties the list.
+
+    Sorts in place, since the sets take much of a worker's memory."""
+    items = np.concatenate(sets)
+    sets.clear()
+    items.sort()
+    found, n = np.unique(items[2:][items[2:] == items[:-2]], return_counts=True)
+    return found, n + 2
+
+
 def frequent_shingles(docs: DataFrame, text_col: str, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, sorted, and about how many texts hold each.
 
@@ -101,10 +112,9 @@ def frequent_shingles(docs: DataFrame, text_col: str, words: int) -> tuple[np.nd
         texts_seen: set[int] = set()
         sets: list[np.ndarray] = []
 
-        def recurring() -> pd.DataFrame:
-            found, n = np.unique(np.concatenate(sets), return_counts=True)
-            sets.clear()
-            return pd.DataFrame({"shingle": found[n > 2].view("int64"), "n": n[n > 2]})
+        def counted() -> pd.DataFrame:
+            found, n = recurring(sets)
+            return pd.DataFrame({"shingle": found.view("int64"), "n": n})
 
         for batch in batches:
             texts = [t for t in batch["text"] if t and hash(t) not in texts_seen]
@@ -112,9 +122,9 @@ def frequent_shingles(docs: DataFrame, text_col: str, words: int) -> tuple[np.nd
             for items in shingle_sets(texts, words):
                 sets.append(items)
             if sum(map(len, sets)) > COUNTED_TOGETHER:
-                yield recurring()
+                yield counted()
         if sets:
-            yield recurring()
+            yield counted()
 
     top = (
         docs.select(F.col(text_col).alias("text"))

@@ -17,8 +17,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype="uint8")
 LOWER[65:91] += 32
-#: Texts are hashed together up to this many bytes.
-TOGETHER = 4_000_000
+#: Texts are hashed together up to this many bytes, each of which takes about 50 bytes of memory meanwhile.
+TOGETHER = 500_000
 
 
 def _mix(h: np.ndarray) -> np.ndarray:

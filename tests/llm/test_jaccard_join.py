@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from chargeguard.llm.components import components
-from chargeguard.llm.jaccard_join import Similarity, near_duplicates
+from chargeguard.llm.jaccard_join import Similarity, near_duplicates, recurring
 from chargeguard.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, size int, component string"
@@ -76,6 +78,21 @@ def test_shingles_depend_on_words_alone():
     assert set(b) < set(a) and len(a) == 3 and len(set(b) & set(c)) == 1 and len(d) == 0
 
 
+def test_memory_for_shingles_stays_small():
+    texts = [" ".join(f"{i * j}" for j in range(500)) for i in range(1500)]
+    tracemalloc.start()
+    for _ in shingle_sets(texts, 5):
+        pass
+    hashing = tracemalloc.get_traced_memory()[1]
+    sets = [np.arange(i, i + 100_000, dtype="uint64") for i in range(0, 200_000, 40_000)]
+    tracemalloc.reset_peak()
+    found, n = recurring(sets)
+    counting = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert hashing < 60e6 and counting < 3 * 8 * 500_000
+    assert found.tolist() == [*range(80_000, 100_000), *range(120_000, 140_000), *range(160_000, 180_000)] and set(n.tolist()) == {3}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 90)] + [(200, 203), (203, 201), (5, 5), (300, 300), (1, 0)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
