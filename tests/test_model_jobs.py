@@ -57,6 +57,17 @@ def test_attributions_add_up_to_margin_minus_baseline(spark, fitted):
     assert all(total[i] == pytest.approx(m - baseline, abs=1e-6) for i, m in margin.items())
 
 
+def test_linear_summary_copies_no_rows(spark, fitted):
+    rows = table(spark)
+    summary = explain.linear_attributions(fitted.model, rows, ["a", "b"])
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # one row is split up, after the averages
+    parts = explain.linear_contributions(fitted.model, rows, ["a", "b"])
+    want = {r.feature: r.m for r in parts.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("m")).collect()}
+    assert {r.feature: r.mean_abs for r in summary.collect()} == pytest.approx(want)
+    assert explain.linear_attributions(fitted.model, rows.limit(0), ["a", "b"]).count() == 0
+
+
 def test_tree_attributions_equal_full_enumeration(spark, tmp_path):
     inputs = ["a", "b", "fold"]
     rows = table(spark).withColumn("fold", F.col("fold") + F.rand(1))
