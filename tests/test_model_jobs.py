@@ -105,6 +105,17 @@ def test_tree_attributions_equal_full_enumeration(spark, tmp_path):
         assert [got[i][c] for c in inputs] == pytest.approx(want, abs=1e-9)
 
 
+def test_tree_summary_copies_no_rows(spark):
+    rows = table(spark)
+    model = training.fit_model(rows, ["a", "b"], "xgboost", maxIter=2, maxDepth=2).model
+    summary = explain.tree_attributions(model, rows, ["a", "b"])
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # one row is split up, after the averages
+    parts = explain.tree_contributions(model, rows, ["a", "b"])
+    want = {r.feature: r.m for r in parts.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("m")).collect()}
+    assert {r.feature: r.mean_abs for r in summary.collect()} == pytest.approx(want)
+
+
 def test_folds_are_fitted_apart_from_their_rows(spark, monkeypatch):
     seen = []
     original = training.prepare_training
